@@ -85,11 +85,20 @@ def profile_signal_map(
 
 
 def with_signals(profiles: DataFrame, as_of: Column, lexicon: Column | None = None) -> DataFrame:
-    """Profiles with their ``signals`` map computed at ``as_of``."""
-    return profiles.withColumn("signals", profile_signal_map(
+    """Profiles with their ``signals`` map computed at ``as_of``.
+
+    A lexicon given as a scalar subquery is first projected into a column, since
+    subqueries cannot appear inside the lambdas that score it.
+    """
+    if lexicon is None:
+        return profiles.withColumn("signals", profile_signal_map(
+            F.col("top_keywords"), F.col("post_count"), F.col("avg_score"),
+            F.col("active_hours"), F.col("last_seen"), as_of, None,
+        ))
+    return profiles.withColumn("__lexicon", lexicon).withColumn("signals", profile_signal_map(
         F.col("top_keywords"), F.col("post_count"), F.col("avg_score"),
-        F.col("active_hours"), F.col("last_seen"), as_of, lexicon,
-    ))
+        F.col("active_hours"), F.col("last_seen"), as_of, F.col("__lexicon"),
+    )).drop("__lexicon")
 
 
 def default_topic_columns(profiles: DataFrame) -> DataFrame:
@@ -138,3 +147,74 @@ def post_signals(posts: DataFrame, as_of: Column) -> DataFrame:
                  F.lit(FRESHNESS_DESCRIPTION).alias("description")),
     )
     return posts.select("id", F.inline(rows)).withColumn("computed_at", as_of.cast("timestamp"))
+
+
+# ---- stored-profile and stored-post scores, with plain-SQL statements --------------
+
+def _clamp_sql(x: str) -> str:
+    return f"least(1.0, greatest(0.0, {x}))"
+
+
+INFLUENCE_SCORE_SQL = f"""
+SELECT DISTINCT username, source, {_clamp_sql('coalesce(avg_score, 0) / 1000.0')} AS influence_score
+FROM stored_profiles WHERE post_count > 0
+"""
+
+RECENCY_SQL = f"""
+SELECT DISTINCT username, source,
+  coalesce({_clamp_sql("1.0 - (epoch_us(TIMESTAMPTZ '2026-11-28 12:00:00+00') - epoch_us(last_seen)) / 86400000000.0 / 30.0")}, 0.0)
+  AS recency
+FROM stored_profiles
+"""
+
+ACTIVITY_CONSISTENCY_SQL = """
+WITH p AS (SELECT DISTINCT username, source, active_hours FROM stored_profiles),
+e AS (SELECT username, source, unnest(map_values(active_hours)) AS c FROM p),
+t AS (SELECT username, source, sum(c) AS total, count(*) FILTER (WHERE c <> 0) AS bins FROM e
+      GROUP BY 1, 2),
+h AS (SELECT e.username, e.source,
+             -sum(CASE WHEN c <> 0 THEN (c / total) * log2(c / total) END) AS entropy
+      FROM e JOIN t USING (username, source) GROUP BY 1, 2)
+SELECT p.username, p.source,
+       CASE WHEN coalesce(t.bins, 0) <= 1 OR t.total = 0 THEN 0.0
+            ELSE least(1.0, greatest(0.0, h.entropy / log2(24))) END AS activity_consistency
+FROM p LEFT JOIN t USING (username, source) LEFT JOIN h USING (username, source)
+"""
+
+POST_VIRALITY_SQL = f"""
+SELECT id, {_clamp_sql('(coalesce(score, 0) + 2 * coalesce(num_comments, 0)) / 5000.0')} AS virality,
+       0.8 AS confidence FROM stored_posts
+"""
+
+POST_FRESHNESS_SQL = f"""
+SELECT id, {_clamp_sql("exp(-((epoch_us(TIMESTAMPTZ '2026-11-28 12:00:00+00') - epoch_us(created_at)) / 3600000000.0) / 24.0)")}
+       AS freshness, 0.95 AS confidence FROM stored_posts
+"""
+
+POST_SIGNALS_SQL = f"""
+SELECT id, 'virality' AS name,
+       {_clamp_sql('(coalesce(score, 0) + 2 * coalesce(num_comments, 0)) / 5000.0')} AS score,
+       0.8 AS confidence, 'Engagement-weighted virality estimate' AS description,
+       TIMESTAMP '2026-11-28 12:00:00' AS computed_at FROM stored_posts
+UNION ALL
+SELECT id, 'freshness',
+       {_clamp_sql("exp(-((epoch_us(TIMESTAMPTZ '2026-11-28 12:00:00+00') - epoch_us(created_at)) / 3600000000.0) / 24.0)")},
+       0.95, 'Exponential decay freshness (24h half-life)', TIMESTAMP '2026-11-28 12:00:00' FROM stored_posts
+"""
+
+
+def _topic_sql(name: str, words: list) -> str:
+    # Lower-casing here is ASCII-safe: the default topic words are ASCII, and a keyword
+    # with any other character cannot equal one of them after lower-casing.
+    lst = ", ".join(f"'{w.lower()}'" for w in words)
+    return (
+        f"CASE WHEN coalesce(len(top_keywords), 0) = 0 THEN 0.0 ELSE least(1.0, "
+        f"len(list_filter(top_keywords, k -> list_contains([{lst}], lower(k)))) / {float(len(words))}) END AS {name}"
+    )
+
+
+TOPIC_AFFINITY_SQL = (
+    "SELECT DISTINCT username, source, "
+    + ", ".join(_topic_sql(n, w) for n, w in DEFAULT_LEXICON.items())
+    + " FROM stored_profiles"
+)

@@ -170,3 +170,268 @@ def user_profiles(spark, data_dir):
     decoded = L.decode(landing, t.watch_list())
     enriched = P.enriched_posts(P.all_posts(decoded), TAGS_PER_POST)
     return PR.user_profiles(enriched, L.round_as_of(landing), KEYWORDS_PER_PROFILE)
+
+
+# ---- stored posts ----------------------------------------------------------------
+
+from signalmill.operators import history as H  # noqa: E402
+from signalmill.operators import merge as M  # noqa: E402
+from signalmill.operators import reports as R  # noqa: E402
+from signalmill.operators import sketches as K  # noqa: E402
+from signalmill.sources import message_log as ML  # noqa: E402
+from signalmill.sources.lexicon import lexicon_map  # noqa: E402
+
+
+def post_engagement(spark, data_dir):
+    return R.post_engagement(_tables(spark, data_dir).stored_posts())
+
+
+def table_counts(spark, data_dir):
+    t = _tables(spark, data_dir)
+    return R.table_counts(t.stored_posts(), t.stored_profiles())
+
+
+def posts_by_source(spark, data_dir):
+    return R.posts_by_source(_tables(spark, data_dir).stored_posts())
+
+
+def recent_posts(spark, data_dir):
+    return R.recent_posts(_tables(spark, data_dir).stored_posts(), 10)
+
+
+def post_virality(spark, data_dir):
+    return S.post_virality(_tables(spark, data_dir).stored_posts())
+
+
+def post_freshness(spark, data_dir):
+    return S.post_freshness(_tables(spark, data_dir).stored_posts(), as_of_literal())
+
+
+def post_signals(spark, data_dir):
+    return S.post_signals(_tables(spark, data_dir).stored_posts(), as_of_literal())
+
+
+def tag_counts(spark, data_dir):
+    return R.tag_counts(_tables(spark, data_dir).stored_posts())
+
+
+def tag_search(spark, data_dir):
+    return R.tag_search(_tables(spark, data_dir).stored_posts(), "docker")
+
+
+def keyword_trends(spark, data_dir):
+    return R.keyword_trends(_tables(spark, data_dir).stored_posts())
+
+
+def subreddit_activity(spark, data_dir):
+    return R.subreddit_activity(_tables(spark, data_dir).stored_posts())
+
+
+def hourly_activity(spark, data_dir):
+    return R.hourly_activity(_tables(spark, data_dir).stored_posts())
+
+
+def author_leaderboard(spark, data_dir):
+    return R.author_leaderboard(_tables(spark, data_dir).stored_posts(), 20)
+
+
+def top_viral_posts(spark, data_dir):
+    return R.top_viral_posts(_tables(spark, data_dir).stored_posts(), 10)
+
+
+def history_profiles(spark, data_dir):
+    return PR.history_profiles(_tables(spark, data_dir).stored_posts(), KEYWORDS_PER_PROFILE)
+
+
+def approx_distinct_authors(spark, data_dir):
+    return K.approx_distinct_authors(_tables(spark, data_dir).stored_posts())
+
+
+def approx_tag_heavy_hitters(spark, data_dir):
+    return K.tag_heavy_hitters(_tables(spark, data_dir).stored_posts(), 0.01)
+
+
+def approx_engagement_quantiles(spark, data_dir):
+    return K.approx_engagement_quantiles(_tables(spark, data_dir).stored_posts())
+
+
+# ---- stored profiles ---------------------------------------------------------------
+
+def _profiles(spark, data_dir):
+    return R.distinct_profiles(_tables(spark, data_dir).stored_profiles())
+
+
+def flat_signals(spark, data_dir):
+    return R.flat_signals(_tables(spark, data_dir).stored_profiles())
+
+
+def topic_affinity(spark, data_dir):
+    return S.default_topic_columns(_profiles(spark, data_dir))
+
+
+def custom_topic_affinity(spark, data_dir, file_id: int = 2):
+    t = _tables(spark, data_dir)
+    from signalmill.plans.cycle import load_lexicon
+    lex = load_lexicon(t.lexicon_files(), file_id)
+    scored = R.distinct_profiles(t.stored_profiles()).withColumn("__lexicon", lex).select(
+        "username", "source", S.topic_scores(F.col("top_keywords"), F.col("__lexicon")).alias("__scores")
+    )
+    return scored.select("username", "source", F.explode("__scores").alias("signal", "score"))
+
+
+def influence_score(spark, data_dir):
+    p = _profiles(spark, data_dir)
+    return p.filter(F.col("post_count") > 0).select(
+        "username", "source", S.influence(F.col("post_count"), F.col("avg_score")).alias("influence_score")
+    )
+
+
+def activity_consistency(spark, data_dir):
+    return _profiles(spark, data_dir).select(
+        "username", "source", S.activity_consistency(F.col("active_hours")).alias("activity_consistency")
+    )
+
+
+def recency(spark, data_dir):
+    return _profiles(spark, data_dir).select(
+        "username", "source", S.recency(F.col("last_seen"), as_of_literal()).alias("recency")
+    )
+
+
+def profile_signals(spark, data_dir):
+    p = _profiles(spark, data_dir)
+    return S.with_signals(p, as_of_literal()).select("username", "source", "signals")
+
+
+def top_ai_users(spark, data_dir):
+    return R.top_ai_users(_tables(spark, data_dir).stored_profiles(), 0.2, 15)
+
+
+def high_ai_users(spark, data_dir):
+    return R.high_ai_users(_tables(spark, data_dir).stored_profiles(), 0.5, 20)
+
+
+def profile_segments(spark, data_dir):
+    return R.profile_segments(_tables(spark, data_dir).stored_profiles())
+
+
+# ---- message log ---------------------------------------------------------------------
+
+def message_count(spark, data_dir):
+    return R.message_count(_tables(spark, data_dir).post_log())
+
+
+def message_replay(spark, data_dir):
+    return ML.message_replay(_tables(spark, data_dir).post_log())
+
+
+def latest_messages(spark, data_dir):
+    return ML.latest_messages(_tables(spark, data_dir).post_log())
+
+
+def rebuild_posts_from_log(spark, data_dir):
+    return M.rebuild_posts_from_log(message_replay(spark, data_dir)).select(*M.POST_COLUMNS)
+
+
+def log_reconcile(spark, data_dir):
+    t = _tables(spark, data_dir)
+    rebuilt = M.rebuild_posts_from_log(ML.message_replay(t.post_log()))
+    return H.log_reconcile(t.stored_posts(), rebuilt)
+
+
+# ---- rounds against stored tables ------------------------------------------------
+
+def upsert_posts(spark, data_dir):
+    t = _tables(spark, data_dir)
+    return M.upsert_posts(t.stored_posts(), enriched_posts(spark, data_dir))
+
+
+def upsert_profiles(spark, data_dir):
+    t = _tables(spark, data_dir)
+    from signalmill.plans.cycle import score_round_profiles
+    landing = t.feed_landing()
+    decoded = L.decode(landing, t.watch_list())
+    tagged = P.enriched_posts(P.all_posts(decoded), TAGS_PER_POST)
+    scored = score_round_profiles(tagged, L.round_as_of(landing))
+    return M.upsert_profiles(t.stored_profiles(), scored)
+
+
+def post_messages(spark, data_dir):
+    t = _tables(spark, data_dir)
+    from signalmill.sinks.messages import post_messages as encode
+    tagged = enriched_posts(spark, data_dir).join(L.round_as_of(t.feed_landing()), "cycle_id", "inner")
+    return encode(tagged, F.col("updated_at"))
+
+
+def post_score_history(spark, data_dir):
+    return H.post_score_history(all_posts(spark, data_dir))
+
+
+def edited_posts(spark, data_dir):
+    return H.edited_posts(_tables(spark, data_dir).stored_posts(), all_posts(spark, data_dir))
+
+
+def cycle_metrics(spark, data_dir):
+    t = _tables(spark, data_dir)
+    landing = t.feed_landing()
+    decoded = L.decode(landing, t.watch_list())
+    posts = P.all_posts(decoded)
+    tagged = P.enriched_posts(posts, TAGS_PER_POST)
+    profiles = PR.user_profiles(tagged, L.round_as_of(landing))
+    return H.cycle_metrics(landing.select("cycle_id").distinct(), posts, profiles, L.payload_rejects(decoded))
+
+
+# ---- jobs that write -------------------------------------------------------------
+
+def batch_cycle(spark, data_dir, lexicon_file_id: int = 1, out_dir: str | None = None):
+    """Run the round job over every landed round into a fresh table store; returns
+    the final profile table."""
+    from signalmill.plans.cycle import load_lexicon, run_rounds
+    from signalmill.session import job_dir
+    from signalmill.sinks.tables import TableStore
+
+    t = _tables(spark, data_dir)
+    store = TableStore(spark, out_dir or job_dir(spark, "batch_cycle"))
+    lexicon = load_lexicon(t.lexicon_files(), lexicon_file_id)
+    return run_rounds(store, t.feed_landing(), t.watch_list(), lexicon, t.stored_posts(), t.stored_profiles())
+
+
+def posts_csv(spark, data_dir, out_dir: str | None = None):
+    from signalmill.session import job_dir
+    from signalmill.sinks.export import export_posts
+    path = (out_dir or job_dir(spark, "posts_csv")) + "/posts.csv"
+    return export_posts(spark, _tables(spark, data_dir).stored_posts(), path)
+
+
+def profiles_csv(spark, data_dir, out_dir: str | None = None):
+    from signalmill.session import job_dir
+    from signalmill.sinks.export import export_profiles
+    path = (out_dir or job_dir(spark, "profiles_csv")) + "/profiles.csv"
+    return export_profiles(spark, _tables(spark, data_dir).stored_profiles(), path)
+
+
+def table_roundtrip(spark, data_dir, out_dir: str | None = None):
+    """Create both tables if absent, write the stored tables and read them back."""
+    from signalmill.plans.cycle import POSTS_TABLE, PROFILES_TABLE
+    from signalmill.schemas import STORED_POSTS, STORED_PROFILES
+    from signalmill.session import job_dir
+    from signalmill.sinks.tables import TableStore
+
+    t = _tables(spark, data_dir)
+    store = TableStore(spark, out_dir or job_dir(spark, "table_roundtrip"))
+    store.create_if_absent(POSTS_TABLE, STORED_POSTS)
+    store.create_if_absent(PROFILES_TABLE, STORED_PROFILES)
+    store.create_if_absent(POSTS_TABLE, STORED_POSTS)
+    store.write(POSTS_TABLE, t.stored_posts())
+    store.write(PROFILES_TABLE, t.stored_profiles())
+    return store.read(POSTS_TABLE, STORED_POSTS)
+
+
+def scored_round_profiles(spark, data_dir):
+    """Every round's author profiles with their signals at the round's as-of time."""
+    from signalmill.plans.cycle import score_round_profiles
+    t = _tables(spark, data_dir)
+    landing = t.feed_landing()
+    decoded = L.decode(landing, t.watch_list())
+    tagged = P.enriched_posts(P.all_posts(decoded), TAGS_PER_POST)
+    return score_round_profiles(tagged, L.round_as_of(landing))
