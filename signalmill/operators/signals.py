@@ -209,7 +209,7 @@ def _topic_sql(name: str, words: list) -> str:
     lst = ", ".join(f"'{w.lower()}'" for w in words)
     return (
         f"CASE WHEN coalesce(len(top_keywords), 0) = 0 THEN 0.0 ELSE least(1.0, "
-        f"len(list_filter(top_keywords, k -> list_contains([{lst}], lower(k)))) / {float(len(words))}) END AS {name}"
+        f"len(list_filter(top_keywords, lambda k: list_contains([{lst}], lower(k)))) / {float(len(words))}) END AS {name}"
     )
 
 
