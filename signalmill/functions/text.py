@@ -78,12 +78,24 @@ def _runs(sorted_terms: Column) -> Column:
         "array<struct<term:string,occurrences:bigint>>")).otherwise(pairs)
 
 
+def materialize(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Pass ``cols`` through a generator over a one-element array.
+
+    Filters that Spark later places on these columns (for example the non-empty check
+    it adds before an explode) then stay above this point instead of being pushed
+    down with the columns' defining expressions inlined into them.
+    """
+    keep = [c for c in df.columns if c not in cols]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c).alias(c) for c in cols]))))
+
+
 def with_term_counts(df: DataFrame, terms_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: ``term_counts`` of the array column ``terms_col``."""
     s = f"__{out_col}_sorted"
-    return df.withColumn(s, F.array_sort(F.col(terms_col))).withColumn(
+    counted = df.withColumn(s, F.array_sort(F.col(terms_col))).withColumn(
         out_col, _runs(F.col(s))
     ).drop(s)
+    return materialize(counted, [out_col])
 
 
 def with_top_terms(df: DataFrame, text_col: Column, out_col: str, n: int = TAGS_PER_POST) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from signalmill.constants import DELETED_AUTHOR, HN_TOP_LIMIT, TAGS_PER_POST
+from signalmill.constants import DELETED_AUTHOR, HN_TOP_LIMIT, REDDIT_SOURCE, TAGS_PER_POST
 from signalmill.functions.text import post_text, with_top_terms
 from signalmill.schemas import CYCLE_POST_COLUMNS
 from signalmill.sources import landing as L
@@ -14,59 +14,51 @@ from signalmill.sources import landing as L
 ROUND_POST_COLUMNS = ["cycle_id", "seq"] + CYCLE_POST_COLUMNS
 
 
+def _post_struct(**cols) -> "F.Column":
+    return F.struct(*[cols[c].alias(c) for c in CYCLE_POST_COLUMNS])
+
+
 def all_posts(decoded: DataFrame, hn_limit: int = HN_TOP_LIMIT) -> DataFrame:
     """All posts of every round, numbered by ``seq`` within the round.
 
     Hacker News stories come first by rank, then Reddit children by watch-list
-    position, listing and child rank. No post is de-duplicated. The numbering never
-    sorts a whole round: stories are at most ``hn_limit`` per round, and each Reddit
-    listing gets an offset from a running sum over the round's listings, so only
-    listing-level rows meet in one window.
+    position, listing and child rank. No post is de-duplicated.
+
+    Numbering works on units rather than posts: each story is a unit of one post and
+    each accepted listing a unit of its kept children. A running sum of unit sizes
+    over the round's units gives each unit's first ``seq``; exploding the units then
+    numbers the posts. The window holds at most ``hn_limit`` stories plus one row per
+    listing of the round, never the round's posts.
     """
     stories = L.hn_top_stories(decoded, hn_limit)
-    by_rank = Window.partitionBy("cycle_id").orderBy("rank")
-    hn = stories.withColumn("seq", F.row_number().over(by_rank) - 1)
-    hn_counts = stories.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("__hn_posts"))
-
+    hn_units = stories.select(
+        "cycle_id",
+        F.struct(F.lit(0).alias("feed"), F.col("rank").alias("k1"),
+                 F.lit(None).cast("timestamp").alias("k2"), F.lit(0).cast("bigint").alias("k3")).alias("__order"),
+        F.array(_post_struct(**{c: F.col(c) for c in CYCLE_POST_COLUMNS})).alias("__posts"),
+    )
     listings = decoded.filter(
         (F.col("kind") == L.REDDIT_LISTING) & F.col("position").isNotNull() & F.col("reason").isNull()
-    ).select(
-        "cycle_id", "position", "fetched_at", "children",
-        F.xxhash64("payload").alias("__payload_hash"),
     )
-    in_round = Window.partitionBy("cycle_id").orderBy("position", "fetched_at", "__payload_hash")
-    listings = listings.withColumn(
-        "__offset",
-        F.coalesce(
-            F.sum(F.size("children")).over(in_round.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).join(hn_counts, "cycle_id", "left")
-    children = listings.select(
-        "cycle_id", "position", "fetched_at", "__offset",
-        F.coalesce("__hn_posts", F.lit(0)).alias("__hn_posts"),
-        F.posexplode("children").alias("rank", "child"),
-    )
-    return hn.select(*ROUND_POST_COLUMNS).unionByName(
-        _with_reddit_seq(children).select(*ROUND_POST_COLUMNS)
-    )
-
-
-def _with_reddit_seq(children: DataFrame) -> DataFrame:
-    return children.select(
+    reddit_units = listings.select(
         "cycle_id",
-        (F.col("__hn_posts") + F.col("__offset") + F.col("rank")).cast("bigint").alias("seq"),
-        F.concat(F.lit("reddit_"), F.col("child.id")).alias("id"),
-        F.lit("reddit").alias("source"),
-        F.col("child.author").alias("author"),
-        F.col("child.title").alias("title"),
-        F.col("child.selftext").alias("body"),
-        F.col("child.url").alias("url"),
-        F.col("child.score").alias("score"),
-        F.col("child.num_comments").alias("num_comments"),
-        F.timestamp_seconds(F.col("child.created_utc").cast("bigint")).alias("created_at"),
-        "fetched_at",
-        F.col("child.subreddit").alias("subreddit"),
+        F.struct(F.lit(1).alias("feed"), F.col("position").alias("k1"),
+                 F.col("fetched_at").alias("k2"), F.xxhash64("payload").alias("k3")).alias("__order"),
+        F.transform("children", lambda c: _post_struct(
+            id=F.concat(F.lit("reddit_"), c["id"]), source=F.lit(REDDIT_SOURCE), author=c["author"],
+            title=c["title"], body=c["selftext"], url=c["url"], score=c["score"],
+            num_comments=c["num_comments"],
+            created_at=F.timestamp_seconds(c["created_utc"].cast("bigint")),
+            fetched_at=F.col("fetched_at"), subreddit=c["subreddit"],
+        )).alias("__posts"),
+    )
+    units = hn_units.unionByName(reddit_units)
+    before = Window.partitionBy("cycle_id").orderBy("__order").rowsBetween(Window.unboundedPreceding, -1)
+    units = units.withColumn("__offset", F.coalesce(F.sum(F.size("__posts")).over(before), F.lit(0)))
+    return units.select(
+        "cycle_id", "__offset", F.posexplode("__posts").alias("__pos", "__p")
+    ).select(
+        "cycle_id", (F.col("__offset") + F.col("__pos")).cast("bigint").alias("seq"), "__p.*"
     )
 
 

@@ -5,13 +5,13 @@ so a very prolific author costs no more memory than any other:
 
 * totals, time range and the hour histogram are one aggregation with map-side
   partial results (24 conditional counts build the sparse hour map);
-* the subreddit map first counts (author, subreddit) pairs, then gathers at most one
-  entry per distinct subreddit;
+* the subreddit map comes from the same aggregation: it first groups (author,
+  subreddit) pairs, then gathers at most one entry per distinct subreddit;
 * the first-N distinct keywords take each keyword's first occurrence (a partial
   aggregation), then an exact per-author top-N whose limit Spark also applies before
   the shuffle, so at most N rows per author and map task cross the network.
 
-The three parts share their grouping keys, so the joins that assemble them reuse the
+Both parts share their grouping keys, so the join that assembles them reuses the
 aggregations' hash partitioning.
 """
 
@@ -41,6 +41,32 @@ def _totals_and_range(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _totals_ranges_subreddits(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Totals, time range, hour counts and the subreddit map in two aggregations.
+
+    The first groups by author and subreddit, so the map needs no collection of posts:
+    the second gathers one (subreddit, count) entry per distinct subreddit.
+    """
+    hour = F.hour("created_at")
+    sub = F.coalesce(F.col("subreddit"), F.lit(""))
+    pairs = posts.groupBy(*keys, sub.alias("__sub")).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.sum(engagement()).alias("__e"),
+        F.min("created_at").alias("__lo"),
+        F.max("created_at").alias("__hi"),
+        *[F.count_if(hour == h).alias(f"__h{h}") for h in range(24)],
+    )
+    entry = F.when(F.col("__sub") != "", F.struct(F.col("__sub").alias("k"), F.col("__n").alias("v")))
+    return pairs.groupBy(*keys).agg(
+        F.sum("__n").cast("bigint").alias("post_count"),
+        F.sum("__e").cast("bigint").alias("total_engagement"),
+        F.min("__lo").alias("first_seen"),
+        F.max("__hi").alias("last_seen"),
+        *[F.sum(f"__h{h}").alias(f"__h{h}") for h in range(24)],
+        F.map_from_entries(F.collect_list(entry)).alias("top_subreddits"),
+    )
+
+
 def _hour_map(df: DataFrame) -> DataFrame:
     hours = F.map_from_arrays(
         F.array(*[F.lit(h).cast("int") for h in range(24)]),
@@ -90,15 +116,12 @@ def assemble_profiles(
     """Profile columns for every group of ``posts`` (already filtered to creditable
     authors). ``posts`` needs score, num_comments, created_at, subreddit and tags."""
     keys = list(keys)
-    main = _hour_map(_totals_and_range(posts, keys)).withColumn(
+    main = _hour_map(_totals_ranges_subreddits(posts, keys)).withColumn(
         "avg_score", F.col("total_engagement") / F.col("post_count")
     )
-    subs = subreddit_counts(posts, keys)
     words = first_keywords(posts, keys, keyword_order, n)
     return (
-        main.join(subs, keys, "left")
-        .join(words, keys, "left")
-        .withColumn("top_subreddits", F.coalesce("top_subreddits", F.create_map().cast("map<string,bigint>")))
+        main.join(words, keys, "left")
         .withColumn("top_keywords", F.coalesce("top_keywords", F.array().cast("array<string>")))
         .withColumnRenamed("author", "username")
     )

@@ -18,10 +18,10 @@ from signalmill.functions.text import post_text, tokens, is_kept_term, keep_term
 from signalmill.operators import posts as P
 from signalmill.operators import profiles as PR
 from signalmill.operators import signals as S
-from signalmill.session import use_utc
+from signalmill.session import shared_dir, use_utc
 from signalmill.sources import landing as L
 from signalmill.sources.lexicon import topic_lexicon as _topic_lexicon
-from signalmill.sources.tables import TableFolder
+from signalmill.sources.tables import TableFolder, spread
 
 # The fixed evaluation time of the stored-table scores.
 STORED_AS_OF = _dt.datetime(2026, 11, 28, 12, 0, 0)
@@ -36,6 +36,25 @@ def as_of_literal(when: _dt.datetime = STORED_AS_OF):
     return F.lit(when.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder and continue from there.
+
+    Used where several branches of one query consume the same tagged posts: without
+    it each branch would decode and tag the landing rows again.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def tagged_round_posts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(tagged round posts, materialised; each round's as-of time)."""
+    t = _tables(spark, data_dir)
+    landing = t.feed_landing()
+    decoded = L.decode(landing, t.watch_list())
+    tagged = cut_lineage(P.enriched_posts(P.all_posts(decoded), TAGS_PER_POST))
+    return tagged, L.round_as_of(landing)
+
+
 def decoded_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return L.decode(t.feed_landing(), t.watch_list())
@@ -88,7 +107,7 @@ def enriched_posts(spark, data_dir):
 # ---- text of stored posts --------------------------------------------------------
 
 def _stored_text(spark, data_dir):
-    posts = _tables(spark, data_dir).stored_posts()
+    posts = spread(_tables(spark, data_dir).stored_posts().select("id", "title", "body"))
     return posts.select("id", post_text(F.col("title"), F.col("body")).alias("__text"))
 
 
@@ -165,11 +184,8 @@ def profile_keywords(spark, data_dir):
 
 
 def user_profiles(spark, data_dir):
-    t = _tables(spark, data_dir)
-    landing = t.feed_landing()
-    decoded = L.decode(landing, t.watch_list())
-    enriched = P.enriched_posts(P.all_posts(decoded), TAGS_PER_POST)
-    return PR.user_profiles(enriched, L.round_as_of(landing), KEYWORDS_PER_PROFILE)
+    tagged, as_of = tagged_round_posts(spark, data_dir)
+    return PR.user_profiles(tagged, as_of, KEYWORDS_PER_PROFILE)
 
 
 # ---- stored posts ----------------------------------------------------------------
@@ -349,11 +365,8 @@ def upsert_posts(spark, data_dir):
 def upsert_profiles(spark, data_dir):
     t = _tables(spark, data_dir)
     from signalmill.plans.cycle import score_round_profiles
-    landing = t.feed_landing()
-    decoded = L.decode(landing, t.watch_list())
-    tagged = P.enriched_posts(P.all_posts(decoded), TAGS_PER_POST)
-    scored = score_round_profiles(tagged, L.round_as_of(landing))
-    return M.upsert_profiles(t.stored_profiles(), scored)
+    tagged, as_of = tagged_round_posts(spark, data_dir)
+    return M.upsert_profiles(t.stored_profiles(), score_round_profiles(tagged, as_of))
 
 
 def post_messages(spark, data_dir):
@@ -374,11 +387,10 @@ def edited_posts(spark, data_dir):
 def cycle_metrics(spark, data_dir):
     t = _tables(spark, data_dir)
     landing = t.feed_landing()
-    decoded = L.decode(landing, t.watch_list())
-    posts = P.all_posts(decoded)
-    tagged = P.enriched_posts(posts, TAGS_PER_POST)
-    profiles = PR.user_profiles(tagged, L.round_as_of(landing))
-    return H.cycle_metrics(landing.select("cycle_id").distinct(), posts, profiles, L.payload_rejects(decoded))
+    tagged, as_of = tagged_round_posts(spark, data_dir)
+    profiles = PR.user_profiles(tagged, as_of)
+    rejects = L.payload_rejects(L.decode(landing, t.watch_list()))
+    return H.cycle_metrics(landing.select("cycle_id").distinct(), tagged, profiles, rejects)
 
 
 # ---- jobs that write -------------------------------------------------------------
@@ -430,8 +442,5 @@ def table_roundtrip(spark, data_dir, out_dir: str | None = None):
 def scored_round_profiles(spark, data_dir):
     """Every round's author profiles with their signals at the round's as-of time."""
     from signalmill.plans.cycle import score_round_profiles
-    t = _tables(spark, data_dir)
-    landing = t.feed_landing()
-    decoded = L.decode(landing, t.watch_list())
-    tagged = P.enriched_posts(P.all_posts(decoded), TAGS_PER_POST)
-    return score_round_profiles(tagged, L.round_as_of(landing))
+    tagged, as_of = tagged_round_posts(spark, data_dir)
+    return score_round_profiles(tagged, as_of)

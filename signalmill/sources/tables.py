@@ -39,3 +39,17 @@ class TableFolder:
 
     def post_log(self) -> DataFrame:
         return self.read("post_log")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work when the scan is narrow.
+
+    A table stored as one large row group scans as one partition, which would leave a
+    tokeniser on one core. Only then are rows redistributed round-robin to the
+    session's default parallelism; a scan that already has that many partitions, as a
+    large multi-file table does, is returned unchanged and costs no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
