@@ -218,3 +218,28 @@ TOPIC_AFFINITY_SQL = (
     + ", ".join(_topic_sql(n, w) for n, w in DEFAULT_LEXICON.items())
     + " FROM stored_profiles"
 )
+
+
+def signal_drift(profiles: DataFrame, as_of: Column, lexicon: Column | None = None,
+                 tolerance: float = 1e-9) -> DataFrame:
+    """Stored signal values that differ from the values recomputed from the stored
+    profile at ``as_of``: one row per profile and differing (or one-sided) signal.
+
+    Shows which stored scores are stale (for example the recency of authors absent from
+    recent rounds) without diffing whole tables.
+    """
+    recomputed = with_signals(profiles.withColumnRenamed("signals", "__stored"), as_of, lexicon)
+    names = F.array_union(
+        F.coalesce(F.map_keys("__stored"), F.array().cast("array<string>")), F.map_keys("signals")
+    )
+    rows = recomputed.select(
+        "username", "source", "__stored", "signals", F.explode(names).alias("signal")
+    ).select(
+        "username", "source", "signal",
+        F.try_element_at("__stored", F.col("signal")).alias("stored_value"),
+        F.try_element_at("signals", F.col("signal")).alias("recomputed_value"),
+    )
+    differs = (
+        F.col("stored_value").isNull() != F.col("recomputed_value").isNull()
+    ) | (F.abs(F.col("stored_value") - F.col("recomputed_value")) > tolerance)
+    return rows.filter(differs)

@@ -15,11 +15,16 @@ from pyspark.sql.window import Window
 
 from signalmill.constants import HN_TOP_LIMIT, KEYWORDS_PER_PROFILE, TAGS_PER_POST
 from signalmill.functions.text import post_text, tokens, is_kept_term, keep_terms, with_term_counts, with_top_terms
+from signalmill.operators import history as H
+from signalmill.operators import merge as M
 from signalmill.operators import posts as P
+from signalmill.operators import reports as R
+from signalmill.operators import sketches as K
 from signalmill.operators import profiles as PR
 from signalmill.operators import signals as S
 from signalmill.session import shared_dir, use_utc
 from signalmill.sources import landing as L
+from signalmill.sources import message_log as ML
 from signalmill.sources.lexicon import topic_lexicon as _topic_lexicon
 from signalmill.sources.tables import TableFolder, spread
 
@@ -190,13 +195,6 @@ def user_profiles(spark, data_dir):
 
 # ---- stored posts ----------------------------------------------------------------
 
-from signalmill.operators import history as H  # noqa: E402
-from signalmill.operators import merge as M  # noqa: E402
-from signalmill.operators import reports as R  # noqa: E402
-from signalmill.operators import sketches as K  # noqa: E402
-from signalmill.sources import message_log as ML  # noqa: E402
-from signalmill.sources.lexicon import lexicon_map  # noqa: E402
-
 
 def post_engagement(spark, data_dir):
     return R.post_engagement(_tables(spark, data_dir).stored_posts())
@@ -319,6 +317,10 @@ def profile_signals(spark, data_dir):
     return S.with_signals(p, as_of_literal()).select("username", "source", "signals")
 
 
+def signal_drift(spark, data_dir):
+    return S.signal_drift(_profiles(spark, data_dir), as_of_literal())
+
+
 def top_ai_users(spark, data_dir):
     return R.top_ai_users(_tables(spark, data_dir).stored_profiles(), 0.2, 15)
 

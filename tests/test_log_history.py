@@ -207,3 +207,20 @@ def test_sketches_within_bounds(spark, scale):
             window = vals[max(0, exact - 1 - slack): exact + slack]
             assert got_v in window
         assert r["p50"] <= r["p90"] <= r["p99"]
+
+
+def test_signal_drift(spark):
+    data_dir = _d("odd")
+    as_of = dt.datetime(2026, 11, 28, 12)
+    profiles = {}
+    for p in B.table(data_dir, "stored_profiles"):
+        profiles[(p["username"], p["source"])] = p
+    want = []
+    for (u, s_), p in profiles.items():
+        fresh = B.signals(p, as_of)
+        stored = p["signals"] or {}
+        for k in set(stored) | set(fresh):
+            a, b = stored.get(k), fresh.get(k)
+            if (a is None) != (b is None) or (a is not None and abs(a - b) > 1e-9):
+                want.append([u, s_, k, a, b])
+    assert rows_of(Q.signal_drift(spark, data_dir)) == _sorted(want)
