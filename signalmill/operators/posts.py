@@ -43,7 +43,7 @@ def all_posts(decoded: DataFrame, hn_limit: int = HN_TOP_LIMIT) -> DataFrame:
     reddit_units = listings.select(
         "cycle_id",
         F.struct(F.lit(1).alias("feed"), F.col("position").alias("k1"),
-                 F.col("fetched_at").alias("k2"), F.xxhash64("payload").alias("k3")).alias("__order"),
+                 F.col("fetched_at").alias("k2"), F.col("payload_hash").alias("k3")).alias("__order"),
         F.transform("children", lambda c: _post_struct(
             id=F.concat(F.lit("reddit_"), c["id"]), source=F.lit(REDDIT_SOURCE), author=c["author"],
             title=c["title"], body=c["selftext"], url=c["url"], score=c["score"],

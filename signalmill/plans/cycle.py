@@ -15,6 +15,7 @@ successful run would.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,13 +77,17 @@ def run_rounds(
     initial_posts: DataFrame | None = None, initial_profiles: DataFrame | None = None,
 ) -> DataFrame:
     """Process every round of ``landing`` into ``store``; returns the profile table."""
-    spark = store.spark
     store.create_if_absent(POSTS_TABLE, STORED_POSTS, initial_posts)
     store.create_if_absent(PROFILES_TABLE, STORED_PROFILES, initial_profiles)
 
-    decoded, tagged, as_of = round_outputs(landing, watch_list)
+    # Landing rows are decoded once: the compact decoded rows are kept for the two
+    # writes that read them (quarantine, tagged round posts), then released.
+    decoded = L.compact(L.decode(landing, watch_list, LISTING_LIMIT)).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = P.enriched_posts(P.all_posts(decoded, HN_TOP_LIMIT), TAGS_PER_POST)
+    as_of = L.round_as_of(landing)
     store.overwrite_partitions(QUARANTINE, L.payload_rejects(decoded), "cycle_id")
     store.overwrite_partitions(ROUND_POSTS, tagged, "cycle_id")
+    decoded.unpersist()
     rounds = store.read_partitioned(ROUND_POSTS, ROUND_POSTS_SCHEMA).join(
         landing.select("cycle_id").distinct(), "cycle_id", "left_semi"
     )

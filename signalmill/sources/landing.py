@@ -130,7 +130,7 @@ def decode(landing: DataFrame, watch_list: DataFrame, listing_limit: int = LISTI
     """Distinct landing rows with their decoded content and, for rejects, a reason.
 
     Columns: the five landing columns; ``position`` (watch-list position of a watched
-    listing's channel, else NULL); ``top_ids`` (accepted ``hn_top``); ``item``
+    listing's channel, else NULL); ``payload_hash`` (orders rows that tie otherwise); ``top_ids`` (accepted ``hn_top``); ``item``
     (accepted ``hn_item``); ``children`` (first ``listing_limit`` children of an
     accepted watched listing); ``reason`` (NULL unless the row is quarantined).
     Listings of unwatched channels are ignored, neither decoded nor rejected.
@@ -168,7 +168,16 @@ def decode(landing: DataFrame, watch_list: DataFrame, listing_limit: int = LISTI
         F.col("__top_ids").alias("top_ids"), F.col("__item").alias("item"),
         F.col("__children").alias("children"), F.col("__reason").alias("reason"),
     )
-    return rows.select(*LANDING_COLUMNS, "position", F.inline(F.array(record)))
+    return rows.select(
+        *LANDING_COLUMNS, "position", F.xxhash64("payload").alias("payload_hash"), F.inline(F.array(record))
+    )
+
+
+def compact(decoded: DataFrame) -> DataFrame:
+    """Decoded rows keeping the raw payload only where it is still needed: on rejects.
+
+    This is the form worth persisting when one job reads the decoded rows twice."""
+    return decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
 def payload_rejects(decoded: DataFrame) -> DataFrame:
@@ -180,11 +189,11 @@ def hn_top_ids(decoded: DataFrame, n: int = HN_TOP_LIMIT) -> DataFrame:
     """The first ``n`` ranked ids of each round's accepted id array, with 0-based rank.
 
     When a round holds several different accepted arrays, the latest landed one
-    counts (ties broken by payload text, so the choice is deterministic).
+    counts (ties broken by the payload hash, so the choice is deterministic).
     """
     tops = decoded.filter((F.col("kind") == HN_TOP) & F.col("reason").isNull())
     latest = tops.groupBy("cycle_id").agg(
-        F.max_by(F.col("top_ids"), F.struct("fetched_at", "payload")).alias("top_ids")
+        F.max_by(F.col("top_ids"), F.struct("fetched_at", "payload_hash")).alias("top_ids")
     )
     return latest.select(
         "cycle_id", F.posexplode(F.slice("top_ids", 1, n)).alias("rank", "item_id")
