@@ -85,17 +85,17 @@ def run_rounds(
     decoded = L.compact(L.decode(landing, watch_list, LISTING_LIMIT)).persist(StorageLevel.MEMORY_AND_DISK)
     tagged = P.enriched_posts(P.all_posts(decoded, HN_TOP_LIMIT), TAGS_PER_POST)
     as_of = L.round_as_of(landing)
-    store.overwrite_partitions(QUARANTINE, L.payload_rejects(decoded), "cycle_id")
-    store.overwrite_partitions(ROUND_POSTS, tagged, "cycle_id")
+    store.write_rounds(QUARANTINE, L.payload_rejects(decoded))
+    store.write_rounds(ROUND_POSTS, tagged)
     decoded.unpersist()
-    rounds = store.read_partitioned(ROUND_POSTS, ROUND_POSTS_SCHEMA).join(
+    rounds = store.read_rounds(ROUND_POSTS, ROUND_POSTS_SCHEMA).join(
         landing.select("cycle_id").distinct(), "cycle_id", "left_semi"
     )
 
     # A message's send time is its round's as-of time, so a repeated run writes the
     # same log.
     timed = rounds.join(as_of, "cycle_id", "inner")
-    store.overwrite_partitions(MESSAGES, post_messages(timed, F.col("updated_at"), ("cycle_id",)), "cycle_id")
+    store.write_rounds(MESSAGES, post_messages(timed, F.col("updated_at"), ("cycle_id",)))
 
     posts = M.upsert_posts(store.read(POSTS_TABLE, STORED_POSTS), rounds)
     store.write(POSTS_TABLE, posts)

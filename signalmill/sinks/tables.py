@@ -73,19 +73,40 @@ class TableStore:
         self.write(name, df.select(*schema.fieldNames()))
         return True
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition: str) -> None:
-        """Replace only the ``partition`` values present in ``df`` (an append-style table
-        such as the message log or the quarantine), so a repeated run rewrites the same
-        partitions instead of adding copies."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(self.table_path(name)))
-
-    def overwrite_partitions_whole(self, name: str, df: DataFrame) -> None:
-        """Write ``df`` as the whole content of an unversioned table folder."""
-        df.write.mode("overwrite").parquet(self.table_path(name))
-
-    def read_partitioned(self, name: str, schema: StructType) -> DataFrame:
-        path = self.table_path(name)
-        if not self._fs.exists(self._Path(path)):
+    def write_rounds(self, name: str, df: DataFrame, partition: str = "cycle_id") -> str:
+        """Write per-round rows of an append-style table (message log, quarantine,
+        tagged round posts) as a new version partitioned by ``partition``.
+
+        Nothing is overwritten: readers take each round from the newest complete
+        version that holds it, so a repeated or retried run supersedes the rounds it
+        rewrites and leaves every other round as it was.
+        """
+        versions = self._versions(name)
+        number = (versions[-1][0] + 1) if versions else 1
+        path = f"{self.table_path(name)}/v={number:06d}"
+        df.write.mode("errorifexists").partitionBy(partition).parquet(path)
+        return path
+
+    def read_rounds(self, name: str, schema: StructType, partition: str = "cycle_id") -> DataFrame:
+        """Each round's rows from the newest complete version that wrote it."""
+        from pyspark.sql import functions as F
+        from pyspark.sql import types as T
+
+        done = [n for n, ok in self._versions(name) if ok]
+        full = T.StructType(list(schema.fields) + [T.StructField("v", T.IntegerType())])
+        if not done:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        paths = [f"{self.table_path(name)}/v={n:06d}" for n in done]
+        rows = (self.spark.read.schema(full).option("basePath", self.table_path(name))
+                .parquet(*paths))
+        newest = rows.groupBy(partition).agg(F.max("v").alias("__newest"))
+        return rows.join(newest, partition, "inner").filter(F.col("v") == F.col("__newest")).select(
+            *schema.fieldNames()
+        )
+
+    def read_all_versions(self, name: str, schema: StructType) -> DataFrame:
+        """The union of every complete version (for append-only inputs)."""
+        done = [n for n, ok in self._versions(name) if ok]
+        if not done:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.table_path(name)}/v={n:06d}" for n in done])

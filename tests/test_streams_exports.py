@@ -56,9 +56,9 @@ def test_round_stream_equals_batch_across_restart(spark, scratch_dir, scale):
     streamed = store.read(C.PROFILES_TABLE, STORED_PROFILES)
     assert rows_of(streamed) == rows_of(batch)
     assert rows_of(store.read(C.POSTS_TABLE, STORED_POSTS)) == rows_of(batch_store.read(C.POSTS_TABLE, STORED_POSTS))
-    msgs = lambda s: rows_of(s.read_partitioned(C.MESSAGES, C.MESSAGES_SCHEMA).select("key", "value").distinct())
+    msgs = lambda s: rows_of(s.read_rounds(C.MESSAGES, C.MESSAGES_SCHEMA).select("key", "value").distinct())
     assert msgs(store) == msgs(batch_store)
-    rej = lambda s: rows_of(s.read_partitioned(C.QUARANTINE, C.QUARANTINE_SCHEMA))
+    rej = lambda s: rows_of(s.read_rounds(C.QUARANTINE, C.QUARANTINE_SCHEMA))
     assert rej(store) == rej(batch_store)
     # Running the batch job again on the same store changes no table.
     again = C.run_rounds(batch_store, t.feed_landing(), t.watch_list(), lexicon)
