@@ -361,7 +361,8 @@ def log_reconcile(spark, data_dir):
 
 def upsert_posts(spark, data_dir):
     t = _tables(spark, data_dir)
-    return M.upsert_posts(t.stored_posts(), enriched_posts(spark, data_dir))
+    tagged, _ = tagged_round_posts(spark, data_dir)
+    return M.upsert_posts(t.stored_posts(), tagged)
 
 
 def upsert_profiles(spark, data_dir):
