@@ -74,7 +74,7 @@ def cycle_metrics(rounds: DataFrame, round_posts: DataFrame, profiles: DataFrame
     )
     subs = round_posts.filter(F.col("source") == "reddit").groupBy("cycle_id", "subreddit").agg(
         F.count(F.lit(1)).alias("n")
-    ).groupBy("cycle_id").agg(F.map_from_entries(F.collect_list(F.struct("subreddit", "n"))).alias("subreddit_posts"))
+    ).groupBy("cycle_id").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("subreddit", "n")))).alias("subreddit_posts"))
     built = profiles.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("profiles"))
     bad = rejects.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("rejects"))
     zero = F.lit(0).cast("bigint")

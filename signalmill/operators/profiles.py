@@ -63,7 +63,7 @@ def _totals_ranges_subreddits(posts: DataFrame, keys: Sequence[str]) -> DataFram
         F.min("__lo").alias("first_seen"),
         F.max("__hi").alias("last_seen"),
         *[F.sum(f"__h{h}").alias(f"__h{h}") for h in range(24)],
-        F.map_from_entries(F.collect_list(entry)).alias("top_subreddits"),
+        F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("top_subreddits"),
     )
 
 
@@ -85,7 +85,7 @@ def subreddit_counts(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return pairs.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("subreddit", "n"))).alias("top_subreddits")
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("subreddit", "n")))).alias("top_subreddits")
     )
 
 
