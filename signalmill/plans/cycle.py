@@ -72,30 +72,38 @@ def score_round_profiles(tagged: DataFrame, as_of: DataFrame, lexicon=None) -> D
     return S.with_signals(profiles, F.col("updated_at"), lexicon)
 
 
-def run_rounds(
-    store: TableStore, landing: DataFrame, watch_list: DataFrame, lexicon,
-    initial_posts: DataFrame | None = None, initial_profiles: DataFrame | None = None,
-) -> DataFrame:
-    """Process every round of ``landing`` into ``store``; returns the profile table."""
-    store.create_if_absent(POSTS_TABLE, STORED_POSTS, initial_posts)
-    store.create_if_absent(PROFILES_TABLE, STORED_PROFILES, initial_profiles)
-
-    # Landing rows are decoded once: the compact decoded rows are kept for the two
-    # writes that read them (quarantine, tagged round posts), then released.
+def write_round_outputs(store: TableStore, landing: DataFrame, watch_list: DataFrame,
+                        with_quarantine: bool = True):
+    """Decode, tag and publish the rounds of ``landing``; returns (tagged round posts
+    read back from the store, each round's as-of time).
+
+    Landing rows are decoded once: the compact decoded rows are kept for the writes
+    that read them (quarantine, tagged round posts), then released. A message's send
+    time is its round's as-of time, so a repeated run writes the same log.
+    """
     decoded = L.compact(L.decode(landing, watch_list, LISTING_LIMIT)).persist(StorageLevel.MEMORY_AND_DISK)
     tagged = P.enriched_posts(P.all_posts(decoded, HN_TOP_LIMIT), TAGS_PER_POST)
     as_of = L.round_as_of(landing)
-    store.write_rounds(QUARANTINE, L.payload_rejects(decoded))
+    if with_quarantine:
+        store.write_rounds(QUARANTINE, L.payload_rejects(decoded))
     store.write_rounds(ROUND_POSTS, tagged)
     decoded.unpersist()
     rounds = store.read_rounds(ROUND_POSTS, ROUND_POSTS_SCHEMA).join(
         landing.select("cycle_id").distinct(), "cycle_id", "left_semi"
     )
-
-    # A message's send time is its round's as-of time, so a repeated run writes the
-    # same log.
     timed = rounds.join(as_of, "cycle_id", "inner")
     store.write_rounds(MESSAGES, post_messages(timed, F.col("updated_at"), ("cycle_id",)))
+    return rounds, as_of
+
+
+def run_rounds(
+    store: TableStore, landing: DataFrame, watch_list: DataFrame, lexicon,
+    initial_posts: DataFrame | None = None, initial_profiles: DataFrame | None = None,
+) -> DataFrame:
+    """Process every round of ``landing`` into ``store``; returns the profile table."""
+    store.create_if_absent(POSTS_TABLE, STORED_POSTS, initial_posts)
+    store.create_if_absent(PROFILES_TABLE, STORED_PROFILES, initial_profiles)
+    rounds, as_of = write_round_outputs(store, landing, watch_list)
 
     posts = M.upsert_posts(store.read(POSTS_TABLE, STORED_POSTS), rounds)
     store.write(POSTS_TABLE, posts)
