@@ -105,8 +105,15 @@ class TableStore:
         )
 
     def read_all_versions(self, name: str, schema: StructType) -> DataFrame:
-        """The union of every complete version (for append-only inputs)."""
+        """The union of every complete version (for append-only inputs). Versions
+        written by ``write_rounds`` keep their round partitioning, so filters and
+        semi-joins on the round column prune whole folders."""
+        from pyspark.sql import types as T
+
         done = [n for n, ok in self._versions(name) if ok]
         if not done:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.table_path(name)}/v={n:06d}" for n in done])
+        full = T.StructType(list(schema.fields) + [T.StructField("v", T.IntegerType())])
+        paths = [f"{self.table_path(name)}/v={n:06d}" for n in done]
+        rows = self.spark.read.schema(full).option("basePath", self.table_path(name)).parquet(*paths)
+        return rows.select(*schema.fieldNames())
