@@ -85,10 +85,13 @@ def test_publish_stream_equals_messages(spark, scratch_dir):
 def test_posts_csv(spark, scratch_dir):
     data_dir = os.path.join(data_root(), "odd")
     out = Q.posts_csv(spark, data_dir, scratch_dir)
-    files = glob.glob(os.path.join(scratch_dir, "posts.csv", "*.csv"))
-    assert len(files) == 1
-    with open(files[0], newline="", encoding="utf-8") as fh:
-        records = list(csv.reader(fh))
+    files = sorted(glob.glob(os.path.join(scratch_dir, "posts.csv", "part-*.csv")))
+    assert files
+    records = []
+    for i, name in enumerate(files):
+        with open(name, newline="", encoding="utf-8") as fh:
+            part = list(csv.reader(fh))
+        records.extend(part if i == 0 else part[1:])
     assert records[0] == ["id", "source", "author", "title", "body", "url", "score", "num_comments", "tags",
                           "subreddit", "created_at", "fetched_at"]
     posts = B.table(data_dir, "stored_posts")
