@@ -30,17 +30,6 @@ CYCLE_KEYS = ("cycle_id", "source", "author")
 HISTORY_KEYS = ("source", "author")
 
 
-def _totals_and_range(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    hour = F.hour("created_at")
-    return posts.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("post_count"),
-        F.sum(engagement()).cast("bigint").alias("total_engagement"),
-        F.min("created_at").alias("first_seen"),
-        F.max("created_at").alias("last_seen"),
-        *[F.count_if(hour == h).alias(f"__h{h}") for h in range(24)],
-    )
-
-
 def _totals_ranges_subreddits(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Totals, time range, hour counts and the subreddit map in two aggregations.
 

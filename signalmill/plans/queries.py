@@ -11,7 +11,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from signalmill.constants import HN_TOP_LIMIT, KEYWORDS_PER_PROFILE, TAGS_PER_POST
 from signalmill.functions.text import post_text, tokens, is_kept_term, keep_terms, with_term_counts, with_top_terms

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from signalmill.constants import HN_SOURCE, HN_TOP_LIMIT, LISTING_LIMIT, REDDIT_SOURCE
 
