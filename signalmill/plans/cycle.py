@@ -27,6 +27,7 @@ from signalmill.operators import profiles as PR
 from signalmill.operators import signals as S
 from signalmill.schemas import FEED_LANDING, POST_FIELDS, STORED_POSTS, STORED_PROFILES
 from signalmill.sinks.messages import post_messages
+from signalmill.session import use_utc
 from signalmill.sinks.tables import TableStore
 from signalmill.sources import landing as L
 from signalmill.sources.lexicon import lexicon_map, topic_lexicon
@@ -94,6 +95,7 @@ def run_rounds(
     initial_posts: DataFrame | None = None, initial_profiles: DataFrame | None = None,
 ) -> DataFrame:
     """Process every round of ``landing`` into ``store``; returns the profile table."""
+    use_utc(store.spark)
     store.create_if_absent(POSTS_TABLE, STORED_POSTS, initial_posts)
     store.create_if_absent(PROFILES_TABLE, STORED_PROFILES, initial_profiles)
     rounds, as_of = write_round_outputs(store, landing, watch_list)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signalmill.schemas import TABLE_SCHEMAS
+from signalmill.session import use_utc
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -16,6 +17,7 @@ class TableFolder:
     """The input tables of one deployment, all stored under one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
+        use_utc(spark)
         self.spark = spark
         self.root = root
 
