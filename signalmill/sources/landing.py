@@ -199,8 +199,9 @@ def hn_top_ids(decoded: DataFrame, n: int = HN_TOP_LIMIT) -> DataFrame:
     ).select("cycle_id", F.col("rank").cast("bigint"), "item_id")
 
 
-def hn_posts(decoded: DataFrame) -> DataFrame:
-    """Every accepted Hacker News item as a row of the shared post schema."""
+def hn_posts(decoded: DataFrame, keep_hash: bool = False) -> DataFrame:
+    """Every accepted Hacker News item as a row of the shared post schema
+    (with ``payload_hash`` when ``keep_hash``, to order repeated landings)."""
     items = decoded.filter((F.col("kind") == HN_ITEM) & F.col("reason").isNull())
     return items.select(
         "cycle_id",
@@ -216,6 +217,7 @@ def hn_posts(decoded: DataFrame) -> DataFrame:
         F.timestamp_seconds(F.col("item.time")).alias("created_at"),
         "fetched_at",
         F.lit("").alias("subreddit"),
+        *(["payload_hash"] if keep_hash else []),
     )
 
 
@@ -226,11 +228,11 @@ def hn_top_stories(decoded: DataFrame, n: int = HN_TOP_LIMIT) -> DataFrame:
     several accepted rows for one id in one round, the latest landed one counts.
     """
     ranked = hn_top_ids(decoded, n)
-    posts = hn_posts(decoded)
+    posts = hn_posts(decoded, keep_hash=True)
     latest = posts.groupBy("cycle_id", "item_id").agg(
         F.max_by(
-            F.struct(*[c for c in posts.columns if c not in ("cycle_id", "item_id")]),
-            F.struct("fetched_at", "title", "body", "author", "url", "score", "num_comments"),
+            F.struct(*[c for c in posts.columns if c not in ("cycle_id", "item_id", "payload_hash")]),
+            F.struct("fetched_at", "payload_hash"),
         ).alias("post")
     )
     return ranked.join(latest, ["cycle_id", "item_id"], "inner").select(

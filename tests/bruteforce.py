@@ -10,6 +10,7 @@ import math
 
 import duckdb
 import regex
+import xxhash
 
 from signalmill.constants import DEFAULT_LEXICON, STOP_WORDS
 
@@ -40,6 +41,14 @@ def _strict(text):
     return json.loads(text, parse_constant=bad)
 
 
+def payload_hash(text):
+    """Spark's xxhash64 of a string (XXH64 of its UTF-8 bytes, seed 42, signed)."""
+    if text is None:
+        return 42
+    x = xxhash.xxh64_intdigest(text.encode(), seed=42)
+    return x - (1 << 64) if x >= (1 << 63) else x
+
+
 def parse(text):
     if text is None:
         return None, "null"
@@ -154,7 +163,7 @@ def hn_top_ids(data_dir, limit=50):
         ids = decode_top(r["payload"])
         if ids is None:
             continue
-        key = (r["fetched_at"], r["payload"])
+        key = (r["fetched_at"], payload_hash(r["payload"]))
         if r["cycle_id"] not in best or key > best[r["cycle_id"]][0]:
             best[r["cycle_id"]] = (key, ids)
     return [(c, i, x) for c, (_, ids) in best.items() for i, x in enumerate(ids[:limit])]
@@ -173,6 +182,7 @@ def hn_items(data_dir):
             author=s(v, "by"), title=s(v, "title"), body=s(v, "text"), url=s(v, "url"),
             score=n(v, "score"), num_comments=n(v, "descendants"),
             created_at=EPOCH + dt.timedelta(seconds=n(v, "time")), fetched_at=r["fetched_at"], subreddit="",
+            payload_hash=payload_hash(r["payload"]),
         ))
     return out
 
@@ -189,7 +199,8 @@ def listing_children(data_dir, limit=25):
         for rank, d in enumerate(children[:limit]):
             out.append(dict(
                 cycle_id=r["cycle_id"], channel=r["channel"], position=w[r["channel"]], rank=rank,
-                fetched_at=r["fetched_at"], payload=r["payload"], reddit_id=s(d, "id"), author=s(d, "author"),
+                fetched_at=r["fetched_at"], payload_hash=payload_hash(r["payload"]), reddit_id=s(d, "id"),
+                author=s(d, "author"),
                 title=s(d, "title"), selftext=s(d, "selftext"), url=s(d, "url"), score=n(d, "score"),
                 num_comments=n(d, "num_comments"), created_utc=float(n(d, "created_utc")), subreddit=s(d, "subreddit"),
             ))
@@ -201,20 +212,20 @@ POST_KEYS = ["id", "source", "author", "title", "body", "url", "score", "num_com
 
 
 def all_posts(data_dir):
-    """Round posts in sequential order: stories by rank, then children by position,
-    listing (fetched_at, payload hash order is not reproduced: one listing per
-    channel and round is assumed here), then rank."""
+    """Round posts in sequential order: stories by rank, then children by watch-list
+    position, listing (fetch time, payload hash) and rank."""
     items = {}
     for it in hn_items(data_dir):
         key = (it["cycle_id"], it["item_id"])
-        order = (it["fetched_at"], it["title"], it["body"], it["author"], it["url"], it["score"], it["num_comments"])
+        order = (it["fetched_at"], it["payload_hash"])
         if key not in items or order > items[key][0]:
             items[key] = (order, it)
     rounds = {}
     for c, rank, item_id in sorted(hn_top_ids(data_dir)):
         if (c, item_id) in items:
             rounds.setdefault(c, []).append(items[(c, item_id)][1])
-    children = sorted(listing_children(data_dir), key=lambda d: (d["cycle_id"], d["position"], d["fetched_at"], d["rank"]))
+    children = sorted(listing_children(data_dir),
+                      key=lambda d: (d["cycle_id"], d["position"], d["fetched_at"], d["payload_hash"], d["rank"]))
     for d in children:
         rounds.setdefault(d["cycle_id"], []).append(dict(
             id="reddit_" + d["reddit_id"], source="reddit", author=d["author"], title=d["title"],
