@@ -92,3 +92,33 @@ def cycle_metrics(rounds: DataFrame, round_posts: DataFrame, profiles: DataFrame
             F.coalesce("rejects", zero).cast("bigint").alias("rejects"),
         )
     )
+
+
+def profile_merge_audit(stored_profiles: DataFrame, round_profiles: DataFrame) -> DataFrame:
+    """Per round, in merge order: profile keys inserted, replaced and left unchanged.
+
+    A key is inserted by the first round that holds it unless the table already had
+    it; every other key of the round is replaced; keys of the table before the round
+    that the round does not hold are unchanged. Key-level work is two aggregations;
+    the running totals are over one row per round.
+    """
+    keys = ["username", "source"]
+    stored = stored_profiles.select(*keys).distinct().withColumn("__stored", F.lit(True))
+    per_key = round_profiles.select(*keys, "cycle_id").distinct()
+    first = per_key.groupBy(*keys).agg(F.min("cycle_id").alias("__first")).join(stored, keys, "left")
+    new_keys = first.filter(F.col("__stored").isNull()).groupBy(F.col("__first").alias("cycle_id")).agg(
+        F.count(F.lit(1)).alias("inserted")
+    )
+    held = per_key.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("__held"))
+    rounds = held.join(new_keys, "cycle_id", "left").withColumn(
+        "inserted", F.coalesce("inserted", F.lit(0)).cast("bigint")
+    )
+    before = Window.orderBy("cycle_id").rowsBetween(Window.unboundedPreceding, -1)
+    start = stored.agg(F.count(F.lit(1)).alias("n")).scalar()
+    rounds = rounds.withColumn(
+        "__before", start + F.coalesce(F.sum("inserted").over(before), F.lit(0))
+    ).withColumn("replaced", (F.col("__held") - F.col("inserted")).cast("bigint"))
+    return rounds.select(
+        "cycle_id", "inserted", "replaced",
+        (F.col("__before") - F.col("replaced")).cast("bigint").alias("unchanged"),
+    )

@@ -378,6 +378,12 @@ def post_messages(spark, data_dir):
     return encode(tagged, F.col("updated_at"))
 
 
+def profile_merge_audit(spark, data_dir):
+    t = _tables(spark, data_dir)
+    tagged, as_of = tagged_round_posts(spark, data_dir)
+    return H.profile_merge_audit(t.stored_profiles(), PR.user_profiles(tagged, as_of))
+
+
 def post_score_history(spark, data_dir):
     return H.post_score_history(all_posts(spark, data_dir))
 

@@ -224,3 +224,19 @@ def test_signal_drift(spark):
             if (a is None) != (b is None) or (a is not None and abs(a - b) > 1e-9):
                 want.append([u, s_, k, a, b])
     assert rows_of(Q.signal_drift(spark, data_dir)) == _sorted(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_profile_merge_audit(spark, scale):
+    table = {(p["username"], p["source"]) for p in B.table(_d(scale), "stored_profiles")}
+    rounds = {}
+    for p in B.user_profiles(_d(scale)):
+        rounds.setdefault(p["cycle_id"], set()).add((p["username"], p["source"]))
+    want = []
+    for c in sorted(rounds):
+        held = rounds[c]
+        inserted = len(held - table)
+        replaced = len(held & table)
+        want.append([c, inserted, replaced, len(table) - replaced])
+        table |= held
+    assert rows_of(Q.profile_merge_audit(spark, _d(scale))) == _sorted(want)
