@@ -40,6 +40,7 @@ def _landing(spark, rows):
 
 def test_payload_examples(spark):
     t = T(2026, 1, 1)
+    # Landing rows made up for this test, including deliberately broken payloads.
     rows = [
         (1, "hn_top", None, t, "[3,1,2]"),
         (1, "hn_item", None, t, '{"id":1,"by":"ana","title":"T","score":7,"time":86400}'),
@@ -80,6 +81,7 @@ def test_payload_examples(spark):
     assert [(r["seq"], r["id"]) for r in numbered] == [(0, "hn_1"), (1, "reddit_a")]
 
 
+# Two rounds of posts made up for these tests; authors and texts are not real.
 ROUND1 = [
     (1, 0, "hn_1", "hackernews", "ana", "Show HN: LLM inference in Rust", "rust, RUST and an LLM", 100, 50, "", T(2026, 2, 28, 8)),
     (1, 1, "hn_2", "hackernews", "ana", "AI model training", "", 300, 50, "", T(2026, 3, 1)),
@@ -162,6 +164,7 @@ def test_two_rounds_merge(spark):
 
 
 def test_lexicon_files(spark):
+    # Lexicon files made up for this test, several deliberately invalid.
     files = spark.createDataFrame([
         (1, "good.json", '{"a": ["X", "y", "X", " z"], "b": []}'),
         (2, "broken.json", '{"a": ["x"'),

@@ -121,6 +121,7 @@ def test_profiles_csv(spark, scratch_dir):
 
 def test_json_map_text(spark):
     from signalmill.sinks.export import json_map_text
+    # Maps made up for this test.
     df = spark.createDataFrame([({8: 1, 10: 2, 3: 4},), ({},), (None,)], "m map<int,bigint>")
     assert [r[0] for r in df.select(json_map_text(F.col("m"))).collect()] == ['{"3": 4, "8": 1, "10": 2}', "{}", "{}"]
     df = spark.createDataFrame([({"b": 1, "aa": 2, 'q"x': 3},)], "m map<string,bigint>")
