@@ -395,10 +395,12 @@ def edited_posts(spark, data_dir):
 def cycle_metrics(spark, data_dir):
     t = _tables(spark, data_dir)
     landing = t.feed_landing()
-    tagged, as_of = tagged_round_posts(spark, data_dir)
-    profiles = PR.user_profiles(tagged, as_of)
-    rejects = L.payload_rejects(L.decode(landing, t.watch_list()))
-    return H.cycle_metrics(landing.select("cycle_id").distinct(), tagged, profiles, rejects)
+    decoded = cut_lineage(L.compact(L.decode(landing, t.watch_list())))
+    tagged = cut_lineage(P.enriched_posts(P.all_posts(decoded), TAGS_PER_POST))
+    profiles = PR.user_profiles(tagged, L.round_as_of(landing))
+    return H.cycle_metrics(
+        landing.select("cycle_id").distinct(), tagged, profiles, L.payload_rejects(decoded)
+    )
 
 
 # ---- jobs that write -------------------------------------------------------------
