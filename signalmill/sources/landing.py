@@ -19,7 +19,10 @@ HN_TOP, HN_ITEM, REDDIT_LISTING = "hn_top", "hn_item", "reddit_listing"
 LANDING_COLUMNS = ["cycle_id", "kind", "channel", "fetched_at", "payload"]
 
 _INTEGER_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
-_OBJECT_TEXT = r"'^[ \t\r\n]*\\{'"  # valid JSON whose first token opens an object
+# Valid JSON text that is one object (or array): it opens and closes with the bracket,
+# so trailing text after the value is refused as a strict decoder would.
+_OBJECT_TEXT = r"'^[ \t\r\n]*\\{[\\s\\S]*\\}[ \t\r\n]*$'"
+_ARRAY_TEXT = r"'^[ \t\r\n]*\\[[\\s\\S]*\\][ \t\r\n]*$'"
 
 HN_ITEM_INTEGERS = ("id", "score", "descendants", "time")
 HN_ITEM_STRINGS = ("by", "title", "text", "url", "type")
@@ -60,7 +63,8 @@ def distinct_rows(landing: DataFrame) -> DataFrame:
 
 def _hn_top_columns() -> tuple[str, str]:
     accepted = (
-        "__v IS NOT NULL AND schema_of_variant(__v) IN ('ARRAY<BIGINT>', 'ARRAY<VOID>') "
+        f"__v IS NOT NULL AND regexp_like(payload, {_ARRAY_TEXT}) "
+        "AND schema_of_variant(__v) IN ('ARRAY<BIGINT>', 'ARRAY<VOID>') "
         "AND NOT exists(variant_get(__v, '$', 'array<bigint>'), x -> x IS NULL)"
     )
     reason = (

@@ -190,3 +190,19 @@ def test_topic_score_counts_repeats_and_case(spark):
     words = F.array(F.lit("api"), F.lit("rust"), F.lit("api"), F.lit("go"))
     score = df.select(S.topic_score(F.col("top_keywords"), words, F.lit(4)).alias("s")).collect()[0]["s"]
     assert score == 0.75
+
+
+def test_trailing_text_is_refused(spark):
+    t = T(2026, 1, 1)
+    # Payloads made up for this test; two carry text after a complete JSON value.
+    rows = [
+        (1, "hn_top", None, t, "[1,2] x"),
+        (2, "hn_top", None, t, " [3] \n"),
+        (2, "hn_item", None, t, '{"id":3} junk'),
+        (2, "hn_item", None, t, ' {"id":3,"title":"ok"}\n'),
+    ]
+    watch = spark.createDataFrame([(1, "golang")], WATCH_LIST)
+    decoded = L.decode(_landing(spark, rows), watch)
+    rejected = sorted(r["payload"] for r in L.payload_rejects(decoded).collect())
+    assert rejected == sorted(["[1,2] x", '{"id":3} junk'])
+    assert [r["id"] for r in L.hn_top_stories(decoded).collect()] == ["hn_3"]
