@@ -19,10 +19,15 @@ HN_TOP, HN_ITEM, REDDIT_LISTING = "hn_top", "hn_item", "reddit_listing"
 LANDING_COLUMNS = ["cycle_id", "kind", "channel", "fetched_at", "payload"]
 
 _INTEGER_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
-# Valid JSON text that is one object (or array): it opens and closes with the bracket,
-# so trailing text after the value is refused as a strict decoder would.
-_OBJECT_TEXT = r"'^[ \t\r\n]*\\{[\\s\\S]*\\}[ \t\r\n]*$'"
-_ARRAY_TEXT = r"'^[ \t\r\n]*\\[[\\s\\S]*\\][ \t\r\n]*$'"
+# Valid JSON text is one object (or array) when its first and last non-blank characters
+# are the brackets; trailing text after the value is then refused, as a strict decoder
+# would. ``__ends`` holds those two characters, computed once per row.
+_ENDS = (
+    "concat(left(TRIM(LEADING ' \t\r\n' FROM payload), 1), "
+    "right(TRIM(TRAILING ' \t\r\n' FROM payload), 1))"
+)
+_OBJECT = "__ends = '{}'"
+_ARRAY = "__ends = '[]'"
 
 HN_ITEM_INTEGERS = ("id", "score", "descendants", "time")
 HN_ITEM_STRINGS = ("by", "title", "text", "url", "type")
@@ -63,7 +68,7 @@ def distinct_rows(landing: DataFrame) -> DataFrame:
 
 def _hn_top_columns() -> tuple[str, str]:
     accepted = (
-        f"__v IS NOT NULL AND regexp_like(payload, {_ARRAY_TEXT}) "
+        f"__v IS NOT NULL AND {_ARRAY} "
         "AND schema_of_variant(__v) IN ('ARRAY<BIGINT>', 'ARRAY<VOID>') "
         "AND NOT exists(variant_get(__v, '$', 'array<bigint>'), x -> x IS NULL)"
     )
@@ -77,7 +82,7 @@ def _hn_top_columns() -> tuple[str, str]:
 
 
 def _hn_item_columns() -> tuple[str, str]:
-    checks = [f"regexp_like(payload, {_OBJECT_TEXT})"]
+    checks = [_OBJECT]
     checks += [_absent_or("__v", f"$.{f}", _INTEGER_TYPES) for f in HN_ITEM_INTEGERS]
     checks += [_absent_or("__v", f"$.{f}", "('STRING')") for f in HN_ITEM_STRINGS]
     checks.append(_absent_or_integer_array("__v", "$.kids"))
@@ -86,7 +91,7 @@ def _hn_item_columns() -> tuple[str, str]:
     reason = (
         "CASE WHEN payload IS NULL THEN 'payload is NULL' "
         "WHEN __v IS NULL THEN 'not valid JSON' "
-        f"WHEN NOT regexp_like(payload, {_OBJECT_TEXT}) THEN 'not a JSON object' "
+        f"WHEN NOT {_OBJECT} THEN 'not a JSON object' "
         f"WHEN NOT ({well_typed}) THEN 'field of the wrong JSON type' "
         f"WHEN {item_id} = 0 THEN 'no nonzero item id' END"
     )
@@ -114,7 +119,7 @@ def _listing_columns(n: int) -> tuple[str, str]:
     reason = (
         "CASE WHEN payload IS NULL THEN 'payload is NULL' "
         "WHEN __v IS NULL THEN 'not valid JSON' "
-        f"WHEN NOT regexp_like(payload, {_OBJECT_TEXT}) THEN 'not a JSON object' "
+        f"WHEN NOT {_OBJECT} THEN 'not a JSON object' "
         f"WHEN {children_type} IS NULL OR {children_type} NOT LIKE 'ARRAY<%' "
         "THEN 'data.children is not an array' "
         f"WHEN NOT forall({children}, c -> {child_ok}) THEN 'child field of the wrong JSON type' END"
@@ -145,7 +150,7 @@ def decode(landing: DataFrame, watch_list: DataFrame, listing_limit: int = LISTI
         (rows["kind"] == F.lit(REDDIT_LISTING)) & (rows["channel"] == watch["__channel"]),
         "left",
     ).drop("__channel")
-    rows = rows.withColumn("__v", F.expr("try_parse_json(payload)"))
+    rows = rows.withColumn("__v", F.expr("try_parse_json(payload)")).withColumn("__ends", F.expr(_ENDS))
     top_reason, top_ids = _hn_top_columns()
     item_reason, item = _hn_item_columns()
     listing_reason, children = _listing_columns(listing_limit)
