@@ -26,8 +26,13 @@ _ENDS = (
     "concat(left(TRIM(LEADING ' \t\r\n' FROM payload), 1), "
     "right(TRIM(TRAILING ' \t\r\n' FROM payload), 1))"
 )
-_OBJECT = "__ends = '{}'"
-_ARRAY = "__ends = '[]'"
+# A second value or a stray bracket after the first value changes the sequence of
+# brackets, which is compared with that of Spark's re-serialisation of the parsed
+# value (brackets inside strings appear in both). ``__same_brackets`` holds the result.
+_BRACKET_SEQ = "regexp_replace({t}, '[^\\\\[\\\\]{{}}]', '')"
+_SAME_BRACKETS = f"{_BRACKET_SEQ.format(t='payload')} = {_BRACKET_SEQ.format(t='to_json(__v)')}"
+_OBJECT = "(__ends = '{}' AND __same_brackets)"
+_ARRAY = "(__ends = '[]' AND __same_brackets)"
 
 HN_ITEM_INTEGERS = ("id", "score", "descendants", "time")
 HN_ITEM_STRINGS = ("by", "title", "text", "url", "type")
@@ -151,6 +156,7 @@ def decode(landing: DataFrame, watch_list: DataFrame, listing_limit: int = LISTI
         "left",
     ).drop("__channel")
     rows = rows.withColumn("__v", F.expr("try_parse_json(payload)")).withColumn("__ends", F.expr(_ENDS))
+    rows = rows.withColumn("__same_brackets", F.coalesce(F.expr(_SAME_BRACKETS), F.lit(False)))
     top_reason, top_ids = _hn_top_columns()
     item_reason, item = _hn_item_columns()
     listing_reason, children = _listing_columns(listing_limit)

@@ -200,9 +200,12 @@ def test_trailing_text_is_refused(spark):
         (2, "hn_top", None, t, " [3] \n"),
         (2, "hn_item", None, t, '{"id":3} junk'),
         (2, "hn_item", None, t, ' {"id":3,"title":"ok"}\n'),
+        (3, "hn_item", None, t, '{"id":4}}'),
+        (3, "hn_item", None, t, '{"id":5} {"id":6}'),
+        (3, "hn_item", None, t, '{"id":7,"title":"a {[ b"}'),
     ]
     watch = spark.createDataFrame([(1, "golang")], WATCH_LIST)
     decoded = L.decode(_landing(spark, rows), watch)
     rejected = sorted(r["payload"] for r in L.payload_rejects(decoded).collect())
-    assert rejected == sorted(["[1,2] x", '{"id":3} junk'])
+    assert rejected == sorted(["[1,2] x", '{"id":3} junk', '{"id":4}}', '{"id":5} {"id":6}'])
     assert [r["id"] for r in L.hn_top_stories(decoded).collect()] == ["hn_3"]
