@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.llm import decontaminate, language_id, line_dedup, mixing, simhash
+from signalmill.llm import decontaminate, html_text, language_id, license_scan, line_dedup, mixing, simhash, vector_search
 from signalmill.session import use_utc
 
 
@@ -51,3 +51,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line, exactly or nearly."""
     return line_dedup.dedup_lines(table(spark, data_dir, "documents")).select("doc_id", "text")
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document holds, with the closest passage."""
+    return license_scan.find_licenses(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others, in whole 256ths."""
+    vectors = table(spark, data_dir, "embeddings")
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return vector_search.search(vectors.where(finite).select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0)
