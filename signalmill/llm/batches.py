@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -46,6 +47,18 @@ def prepare_workers(spark: SparkSession) -> None:
         _served.add(context.applicationId)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let each query that runs in here remove its shuffle files when it ends."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the cluster's shared folder and read it back.
 
@@ -53,7 +66,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     every reader sees the same rows.
     """
     path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -72,7 +86,8 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a column in one array, and where each row begins; null is empty."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    large = pa.large_binary() if pa.types.is_binary(column.type) else pa.large_string()
+    column = pc.fill_null(column.cast(large), b"" if large == pa.large_binary() else "")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     whole = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)

@@ -15,7 +15,7 @@ text. A null text stays null. Rows with the same ``doc_id`` count as one documen
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalmill.llm.batches import prepare_workers, range_hashes, slices, stored, words_of
+from signalmill.llm.batches import prepare_workers, range_hashes, shuffles_freed, slices, stored, text_bytes, words_of
 
 SHINGLE_WORDS = 5
 FEWEST_WORDS = 3
 SIMILARITY = 0.8
 #: Counters of the frequency table; shingles share them by hash. Any order gives the same result.
 COUNTERS = 1 << 16
+#: Bits of the filter of repeated shingles: 8 MB, whatever the corpus.
+RESIDUES = 1 << 26
 #: Earlier lines that a line is compared with at once.
 _BLOCK = 512
 
@@ -67,35 +69,98 @@ def shingle_ranks(docs: DataFrame) -> np.ndarray:
     return ranks
 
 
-def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
+def prefix_length(size: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
+    """How many of its rarest shingles a set must list to share one with every similar set."""
+    return size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+
+
+def _prefix_places(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Set number and place of every listed shingle, for sets that lie between ``bounds``."""
+    size = np.diff(bounds)
+    length = np.where(size > 0, prefix_length(size), 0)
+    return np.repeat(np.arange(len(size)), length), np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+
+
+def _ordered_sets(column: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sets of all lines from rare to frequent, with their bounds, and the lines of each row."""
+    line, shingle, first, last = _line_shingles(column)
+    keys = (ranks[shingle % COUNTERS] << np.uint64(32)) | shingle
+    order = np.lexsort((keys, line))
+    line, keys = line[order], keys[order]
+    new = (np.diff(line, prepend=-1) > 0) | (np.diff(keys, prepend=keys[:1]) != 0)
+    return keys[new], np.searchsorted(line[new], np.arange(last[-1] + 1)), first, last
+
+
+def _residues(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits of the filter that stand for each shingle."""
+    width = np.uint32(33 - RESIDUES.bit_length())
+    return shingles >> width, (shingles * np.uint32(0x9E3779B1)) >> width
+
+
+def _set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        residue = np.concatenate(_residues(batch.column(0).to_numpy().view(np.uint32)))
+        bits = np.uint32(1) << (residue & np.uint32(31))
+        yield pa.RecordBatch.from_arrays([pa.array((residue >> 5).view(np.int32)), pa.array(bits.view(np.int32))], ["word", "bits"])
+
+
+def repeated_shingles(listed: DataFrame) -> np.ndarray:
+    """A bounded filter of the values that occur more than once in the column ``shingle``.
+
+    Values share bits by chance, so a hit proves nothing; a miss rules a shingle out.
+    """
+    often = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
+    words = often.mapInArrow(_set_bits, "word int, bits int").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bits = np.zeros(RESIDUES // 32, np.int32)
+    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return bits
+
+
+def _may_repeat(bits: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    one, two = ((bits.view(np.uint32)[r >> 5] >> (r & np.uint32(31))) & np.uint32(1) for r in _residues(shingles))
+    return (one & two) > 0
+
+
+def listed_shingles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """``shingle``: what every line lists for finding similar lines."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch.column(0)):
+                keys, bounds, _, _ = _ordered_sets(batch.column(0)[a:b], ranks)
+                at, place = _prefix_places(bounds)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[bounds[at] + place].astype(np.uint32).view(np.int32))], ["shingle"])
+
+    return docs.select("text").mapInArrow(listed, "shingle int")
+
+
+def line_sets(docs: DataFrame, ranks: np.ndarray, repeated: np.ndarray) -> DataFrame:
     """``doc_id, line, same, shingles`` for every line: the set's hash, and the set from rare to frequent.
 
-    Lines that are too short have neither.
+    Lines that are too short have neither; lines that list no repeated shingle have no set, since
+    only an equal line can be similar to them.
     """
     schema = T.StructType([docs.schema["doc_id"]]).add("line", "integer").add("same", "long").add("shingles", "binary")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column("text")):
-                line, shingle, first, last = _line_shingles(batch.column("text")[a:b])
-                keys = (ranks[shingle % COUNTERS] << np.uint64(32)) | shingle
-                order = np.lexsort((keys, line))
-                line, keys = line[order], keys[order]
-                new = (np.diff(line, prepend=-1) > 0) | (np.diff(keys, prepend=keys[:1]) != 0)
-                line, keys = line[new], keys[new]
-                bounds = np.searchsorted(line, np.arange(last[-1] + 1))
+                keys, bounds, first, last = _ordered_sets(batch.column("text")[a:b], ranks)
+                sets = keys.astype("<u4")
                 same = range_hashes(keys, bounds[:-1], bounds[1:]).view(np.int64)
-                sets = pa.Array.from_buffers(
-                    pa.large_binary(), len(same), [None, pa.py_buffer((bounds * 4).astype(np.int64)), pa.py_buffer(keys.astype("<u4"))]
-                ).cast(pa.binary())
+                at, place = _prefix_places(bounds)
+                near = np.bincount(at[_may_repeat(repeated, sets[bounds[at] + place])], minlength=len(same)) > 0
+                sizes = np.where(near, np.diff(bounds), 0)
+                held = sets[np.repeat(near, np.diff(bounds))]
+                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32) * 4
+                binary = pa.Array.from_buffers(pa.binary(), len(same), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(held)])
                 rows = np.repeat(np.arange(b - a), last - first)
-                none = np.diff(bounds) == 0
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id")[a:b].take(pa.array(rows)),
                         pa.array((np.arange(len(rows)) - first[rows]).astype(np.int32)),
-                        pa.array(same, mask=none),
-                        sets,
+                        pa.array(same, mask=np.diff(bounds) == 0),
+                        binary,
                     ],
                     schema.names,
                 )
@@ -103,26 +168,6 @@ def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").where("text is not null").mapInArrow(split, schema)
 
 
-def prefix_length(size: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
-    """How many of its rarest shingles a set must list to share one with every similar set."""
-    return size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
-
-
-def _list_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, offsets, data = batch.column("shingles").buffers()
-        bounds = np.frombuffer(offsets, np.int32)[batch.column("shingles").offset :][: len(batch) + 1] // 4
-        size = np.diff(bounds)
-        length = np.where(size > 0, prefix_length(size), 0)
-        rows = np.repeat(np.arange(len(batch)), length)
-        place = np.arange(len(rows)) - np.repeat(np.cumsum(length) - length, length)
-        shingles = np.frombuffer(data, np.int32) if data else np.zeros(0, np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(shingles[bounds[rows] + place]), pa.array(place.astype(np.int32)), batch.column("same").take(pa.array(rows))],
-            ["shingle", "place", "same"],
-        )
-
-
 class _Earlier:
     """Earlier lines that list one shingle, in blocks."""
 
@@ -167,20 +212,40 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def kept_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, kept``: the numbers, from 0, of the lines that stay in each document."""
     prepare_workers(docs.sparkSession)
-    lines = line_sets(docs, shingle_ranks(docs))
+    with shuffles_freed(docs.sparkSession):
+        ranks = shingle_ranks(docs)
+        repeated = repeated_shingles(listed_shingles(docs, ranks))
+    lines = line_sets(docs, ranks, repeated)
     first = F.min(F.struct(F.col("doc_id"), F.col("line"), F.col("shingles"))).alias("first")
     alone = F.when(F.col("same").isNull(), F.struct("doc_id", "line"))
     distinct = stored(lines.groupBy("same", alone.alias("alone")).agg(first).select("same", "first.*"), "lines")
-    listed = distinct.where("same is not null").select("same", "shingles").mapInArrow(_list_prefixes, "shingle int, place int, same long")
-    shared = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    schema = T.StructType([T.StructField("shingle", T.IntegerType()), T.StructField("place", T.IntegerType()), *distinct.schema])
+
+    def list_prefixes(repeated: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                data, offsets = text_bytes(batch.column("shingles"))
+                sets, bounds = np.frombuffer(data.tobytes(), "<u4"), offsets // 4
+                at, place = _prefix_places(bounds)
+                shingles = sets[bounds[at] + place]
+                near = _may_repeat(repeated, shingles) if repeated is not None else np.ones(len(at), bool)
+                shingles, place, at = shingles[near].view(np.int32), place[near].astype(np.int32), at[near]
+                columns = batch.take(pa.array(at)).columns if repeated is not None else []
+                yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(place), *columns], schema.names[: 2 + len(columns)])
+
+        return listed
+
+    # Copies of a line are gone now, so what still repeats is shared by different lines.
+    some = distinct.where("octet_length(shingles) > 0")
+    with shuffles_freed(docs.sparkSession):
+        repeated = repeated_shingles(some.mapInArrow(list_prefixes(None), "shingle int, place int"))
     compared = (
-        listed.join(shared, "shingle", "left_semi")
-        .join(distinct, "same")
+        some.mapInArrow(list_prefixes(repeated), schema)
         .repartition("shingle")
         .sortWithinPartitions("shingle", "doc_id", "line")
         .select("shingle", "place", "same", "shingles")
     )
-    repeats = compared.mapInArrow(_find_repeats, "same long").distinct()
+    repeats = stored(compared.mapInArrow(_find_repeats, "same long").distinct(), "repeats")
     return distinct.join(repeats, "same", "left_anti").groupBy("doc_id").agg(F.collect_list("line").alias("kept"))
 
 
