@@ -95,7 +95,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(1)
-def _byte_values() -> np.ndarray:
+def byte_values() -> np.ndarray:
+    """A random 64-bit value for every byte."""
     return np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 
 
@@ -156,4 +157,4 @@ def words_of(column: pa.Array) -> Words:
     last[edges - 1] = inside[1:-1][edges - 1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(start, bounds)))
-    return Words(row, start, range_hashes(_byte_values()[data], start, end), data, bounds)
+    return Words(row, start, range_hashes(byte_values()[data], start, end), data, bounds)

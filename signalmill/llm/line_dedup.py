@@ -116,7 +116,7 @@ def repeated_shingles(listed: DataFrame) -> np.ndarray:
     return bits
 
 
-def _may_repeat(bits: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+def may_repeat(bits: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     one, two = ((bits.view(np.uint32)[r >> 5] >> (r & np.uint32(31))) & np.uint32(1) for r in _residues(shingles))
     return (one & two) > 0
 
@@ -149,7 +149,7 @@ def line_sets(docs: DataFrame, ranks: np.ndarray, repeated: np.ndarray) -> DataF
                 sets = keys.astype("<u4")
                 same = range_hashes(keys, bounds[:-1], bounds[1:]).view(np.int64)
                 at, place = _prefix_places(bounds)
-                near = np.bincount(at[_may_repeat(repeated, sets[bounds[at] + place])], minlength=len(same)) > 0
+                near = np.bincount(at[may_repeat(repeated, sets[bounds[at] + place])], minlength=len(same)) > 0
                 sizes = np.where(near, np.diff(bounds), 0)
                 held = sets[np.repeat(near, np.diff(bounds))]
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32) * 4
@@ -228,7 +228,7 @@ def kept_lines(docs: DataFrame) -> DataFrame:
                 sets, bounds = np.frombuffer(data.tobytes(), "<u4"), offsets // 4
                 at, place = _prefix_places(bounds)
                 shingles = sets[bounds[at] + place]
-                near = _may_repeat(repeated, shingles) if repeated is not None else np.ones(len(at), bool)
+                near = may_repeat(repeated, shingles) if repeated is not None else np.ones(len(at), bool)
                 shingles, place, at = shingles[near].view(np.int32), place[near].astype(np.int32), at[near]
                 columns = batch.take(pa.array(at)).columns if repeated is not None else []
                 yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(place), *columns], schema.names[: 2 + len(columns)])

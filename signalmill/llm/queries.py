@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.llm import decontaminate, html_text, language_id, license_scan, line_dedup, mixing, simhash, vector_search
+from signalmill.llm import decontaminate, html_text, language_id, license_scan, line_dedup, mixing, passage_dedup, simhash, vector_search
 from signalmill.session import use_utc
 
 
@@ -69,3 +69,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vector_search.search(vectors.where(finite).select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0)
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur more than once."""
+    cut = passage_dedup.remove_repeats(table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
