@@ -9,11 +9,12 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC, and let JSON objects repeat a key.
 
     Hours of day, calendar dates and printed times are defined in UTC, and Spark
-    evaluates them in the session zone.
+    evaluates them in the session zone. Of a repeated key the last value counts.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

@@ -14,25 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.constants import HN_SOURCE, HN_TOP_LIMIT, LISTING_LIMIT, REDDIT_SOURCE
+from signalmill.sources.json_text import one_json_value
 
 HN_TOP, HN_ITEM, REDDIT_LISTING = "hn_top", "hn_item", "reddit_listing"
 LANDING_COLUMNS = ["cycle_id", "kind", "channel", "fetched_at", "payload"]
 
 _INTEGER_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
-# Valid JSON text is one object (or array) when its first and last non-blank characters
-# are the brackets; trailing text after the value is then refused, as a strict decoder
-# would. ``__ends`` holds those two characters, computed once per row.
-_ENDS = (
-    "concat(left(TRIM(LEADING ' \t\r\n' FROM payload), 1), "
-    "right(TRIM(TRAILING ' \t\r\n' FROM payload), 1))"
-)
-# A second value or a stray bracket after the first value changes the sequence of
-# brackets, which is compared with that of Spark's re-serialisation of the parsed
-# value (brackets inside strings appear in both). ``__same_brackets`` holds the result.
-_BRACKET_SEQ = "regexp_replace({t}, '[^\\\\[\\\\]{{}}]', '')"
-_SAME_BRACKETS = f"{_BRACKET_SEQ.format(t='payload')} = {_BRACKET_SEQ.format(t='to_json(__v)')}"
-_OBJECT = "(__ends = '{}' AND __same_brackets)"
-_ARRAY = "(__ends = '[]' AND __same_brackets)"
+# ``__kind`` is the type of the parsed payload, NULL unless the text is one JSON value.
+_OBJECT = "coalesce(__kind LIKE 'OBJECT<%', false)"
+_ARRAY = "coalesce(__kind LIKE 'ARRAY<%', false)"
+# Whole seconds from year 1 to year 9999; other times cannot be told as a timestamp.
+_FIRST_SECOND, _LAST_SECOND = -62135596800, 253402300799
 
 HN_ITEM_INTEGERS = ("id", "score", "descendants", "time")
 HN_ITEM_STRINGS = ("by", "title", "text", "url", "type")
@@ -98,7 +90,8 @@ def _hn_item_columns() -> tuple[str, str]:
         "WHEN __v IS NULL THEN 'not valid JSON' "
         f"WHEN NOT {_OBJECT} THEN 'not a JSON object' "
         f"WHEN NOT ({well_typed}) THEN 'field of the wrong JSON type' "
-        f"WHEN {item_id} = 0 THEN 'no nonzero item id' END"
+        f"WHEN {item_id} = 0 THEN 'no nonzero item id' "
+        f"WHEN {_integer('__v', '$.time')} NOT BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND} THEN 'time out of range' END"
     )
     item = (
         "named_struct("
@@ -120,6 +113,8 @@ def _listing_columns(n: int) -> tuple[str, str]:
                       f"{_type_of('c', '$.data.created_utc')} IN {_INTEGER_TYPES} OR "
                       f"{_type_of('c', '$.data.created_utc')} LIKE 'DECIMAL%'")]
     )
+    child_ok += f" AND ({_type_of('c', '$.data')} IS NULL OR {_type_of('c', '$.data')} = 'VOID' OR {_type_of('c', '$.data')} LIKE 'OBJECT<%')"
+    created = "coalesce(variant_get(c, '$.data.created_utc', 'double'), 0D)"
     children = "try_variant_get(__v, '$.data.children', 'array<variant>')"
     reason = (
         "CASE WHEN payload IS NULL THEN 'payload is NULL' "
@@ -127,14 +122,15 @@ def _listing_columns(n: int) -> tuple[str, str]:
         f"WHEN NOT {_OBJECT} THEN 'not a JSON object' "
         f"WHEN {children_type} IS NULL OR {children_type} NOT LIKE 'ARRAY<%' "
         "THEN 'data.children is not an array' "
-        f"WHEN NOT forall({children}, c -> {child_ok}) THEN 'child field of the wrong JSON type' END"
+        f"WHEN NOT forall({children}, c -> {child_ok}) THEN 'child field of the wrong JSON type' "
+        f"WHEN exists({children}, c -> {created} NOT BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}) THEN 'time out of range' END"
     )
     rows = (
         f"transform(slice({children}, 1, {int(n)}), c -> named_struct("
         + ", ".join(f"'{f}', {_text('c', f'$.data.{f}')}" for f in REDDIT_STRINGS)
         + ", "
         + ", ".join(f"'{f}', {_integer('c', f'$.data.{f}')}" for f in REDDIT_INTEGERS)
-        + ", 'created_utc', coalesce(variant_get(c, '$.data.created_utc', 'double'), 0D)))"
+        + f", 'created_utc', {created}))"
     )
     return reason, rows
 
@@ -155,8 +151,8 @@ def decode(landing: DataFrame, watch_list: DataFrame, listing_limit: int = LISTI
         (rows["kind"] == F.lit(REDDIT_LISTING)) & (rows["channel"] == watch["__channel"]),
         "left",
     ).drop("__channel")
-    rows = rows.withColumn("__v", F.expr("try_parse_json(payload)")).withColumn("__ends", F.expr(_ENDS))
-    rows = rows.withColumn("__same_brackets", F.coalesce(F.expr(_SAME_BRACKETS), F.lit(False)))
+    rows = rows.withColumn("__v", F.expr("try_parse_json(payload)"))
+    rows = rows.withColumn("__kind", F.when(one_json_value("payload"), F.expr("schema_of_variant(__v)")))
     top_reason, top_ids = _hn_top_columns()
     item_reason, item = _hn_item_columns()
     listing_reason, children = _listing_columns(listing_limit)

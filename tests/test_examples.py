@@ -12,6 +12,7 @@ from signalmill.operators import signals as S
 from signalmill.schemas import FEED_LANDING, STORED_POSTS, STORED_PROFILES, WATCH_LIST
 from signalmill.sources import landing as L
 from signalmill.sources.lexicon import topic_lexicon
+from signalmill.sources.message_log import message_replay
 
 T = dt.datetime
 
@@ -209,3 +210,39 @@ def test_trailing_text_is_refused(spark):
     rejected = sorted(r["payload"] for r in L.payload_rejects(decoded).collect())
     assert rejected == sorted(["[1,2] x", '{"id":3} junk', '{"id":4}}', '{"id":5} {"id":6}'])
     assert [r["id"] for r in L.hn_top_stories(decoded).collect()] == ["hn_3"]
+
+
+def test_valid_payloads_are_accepted_whatever_their_unused_fields(spark):
+    t = T(2026, 1, 1)
+    child = '{"kind":"t3","data":{"id":"a","link_flair_richtext":[],"gildings":{},"title":"[x}","created_utc":%s}}'
+    listing = '{"kind":"Listing","data":{"children":[%s]}}'
+    # Payloads made up for this test.
+    rows = [
+        (1, "hn_item", None, t, '{"id":1,"title":"{x}","kids":[2]}'),
+        (1, "hn_item", None, t, '{"title":"\\u007b","zeta":{"b":[],"a":{}},"id":2}'),
+        (1, "hn_item", None, t, '{"id":3,"id":4}'),
+        (1, "hn_item", None, t, '{"id":5,"time":9000000000000000000}'),
+        (1, "hn_item", None, t, '{"id":6},{"id":7}'),
+        (2, "reddit_listing", "golang", t, listing % (child % "1.5")),
+        (3, "reddit_listing", "golang", t, listing % (child % "1e300")),
+        (4, "reddit_listing", "golang", t, listing % '{"kind":"t3","data":7}'),
+    ]
+    decoded = L.decode(_landing(spark, rows), spark.createDataFrame([(1, "golang")], WATCH_LIST))
+    assert sorted(r["id"] for r in L.hn_posts(decoded).collect()) == ["hn_1", "hn_2", "hn_4"]
+    posts = L.reddit_posts(L.reddit_listing_rows(decoded)).collect()
+    assert [(r["cycle_id"], r["id"], r["title"]) for r in posts] == [(2, "reddit_a", "[x}")]
+    assert len(L.payload_rejects(decoded).collect()) == 4
+
+
+def test_lexicon_keywords_may_hold_brackets(spark):
+    files = spark.createDataFrame([(1, "a", '{"b_signal":["x]"],"a_signal":["{y"]}')], "file_id long, path string, content string")
+    assert {r["signal"]: r["keywords"] for r in topic_lexicon(files).collect()} == {"b_signal": ["x]"], "a_signal": ["{y"]}
+
+
+def test_a_malformed_message_does_not_stop_the_replay(spark):
+    # Messages made up for this test.
+    values = ['{"id":"a","created_at":"never"}', '{"id":"b"} x', '{"id":"c","created_at":"2026-01-01T00:00:00Z"}']
+    log = spark.createDataFrame([("t", 0, k, T(2026, 1, 1), bytearray(v.encode())) for k, v in enumerate(values)],
+                                "topic string, partition int, offset long, timestamp timestamp, value binary")
+    rows = {r["offset"]: (r["id"], r["created_at"]) for r in message_replay(log).collect()}
+    assert rows == {0: ("a", None), 1: (None, None), 2: ("c", T(2026, 1, 1))}
