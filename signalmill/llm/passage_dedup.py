@@ -28,7 +28,7 @@ from signalmill.llm.line_dedup import may_repeat, repeated_shingles
 LEAST_BYTES = 400
 ANCHOR_BYTES = 64
 #: Neighbouring starts that share one core.
-STARTS = 64
+STARTS = 192
 BLOCK_BYTES = 1 << 20
 #: Never part of UTF-8.
 _SEPARATOR = b"\xff"
