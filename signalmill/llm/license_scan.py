@@ -72,16 +72,23 @@ TEMPLATES = (
 
 
 def normalised(text: Column) -> Column:
-    """Lower-case words with one space between them; line breaks stay."""
-    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
-    return F.regexp_replace(words, r" ?\n ?", "\n")
+    """Lower-case words with one space between them; line breaks stay.
+
+    Working line by line keeps the cost of long texts in proportion to their length.
+    """
+    lines = F.split(F.lower(text), "\n")
+    return F.array_join(F.transform(lines, lambda line: F.trim(F.array_join(F.split(line, r"[^\p{L}\p{N}]+"), " "))), "\n")
 
 
 def bigrams(passage: Column) -> Column:
     """The distinct pairs of neighbouring words of a normalised passage."""
-    words = F.split(F.trim(F.translate(passage, "\n", " ")), " +")
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+
+    def pairs(words: Column) -> Column:
+        first = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
+        return F.array_distinct(F.zip_with(first, F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
+
+    # Through an array of one element, the words are split once for all their uses.
+    return F.element_at(F.transform(F.array(F.split(F.trim(passage), "[ \n]+")), pairs), 1)
 
 
 def template_table(docs: DataFrame, templates: tuple[Template, ...], least: float) -> DataFrame:
