@@ -16,6 +16,7 @@ text. A null text stays null. Rows with the same ``doc_id`` count as one documen
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,9 @@ SIMILARITY = 0.8
 COUNTERS = 1 << 16
 #: Bits of the filter of repeated shingles: 8 MB, whatever the corpus.
 RESIDUES = 1 << 26
-#: Earlier lines that a line is compared with at once.
-_BLOCK = 512
+#: What is compared at once: bytes of rows, and shingles of pairs of lines.
+_BYTES_AT_ONCE = 8 << 20
+_SHINGLES_AT_ONCE = 1 << 21
 
 
 def _line_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -82,19 +84,22 @@ def _prefix_places(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ordered_sets(column: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sets of all lines from rare to frequent, with their bounds, and the lines of each row."""
+    """Sets of all lines from rare to frequent, with their bounds, and the lines of each row.
+
+    A shingle is named by its counter's rank and its other 16 bits, so that names sort by rarity.
+    """
     line, shingle, first, last = _line_shingles(column)
-    keys = (ranks[shingle % COUNTERS] << np.uint64(32)) | shingle
-    order = np.lexsort((keys, line))
-    line, keys = line[order], keys[order]
-    new = (np.diff(line, prepend=-1) > 0) | (np.diff(keys, prepend=keys[:1]) != 0)
-    return keys[new], np.searchsorted(line[new], np.arange(last[-1] + 1)), first, last
+    name = (ranks[shingle % COUNTERS] << np.uint64(16)) | (shingle >> np.uint32(16))
+    keys = np.sort((line.astype(np.uint64) << np.uint64(32)) | name)
+    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+    sizes = np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=last[-1])
+    return keys.astype(np.uint32), np.concatenate([[0], np.cumsum(sizes)]), first, last
 
 
 def _residues(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The two bits of the filter that stand for each shingle."""
     width = np.uint32(33 - RESIDUES.bit_length())
-    return shingles >> width, (shingles * np.uint32(0x9E3779B1)) >> width
+    return (shingles * np.uint32(0x85EBCA6B)) >> width, (shingles * np.uint32(0x9E3779B1)) >> width
 
 
 def _set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +134,7 @@ def listed_shingles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
             for a, b in slices(batch.column(0)):
                 keys, bounds, _, _ = _ordered_sets(batch.column(0)[a:b], ranks)
                 at, place = _prefix_places(bounds)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[bounds[at] + place].astype(np.uint32).view(np.int32))], ["shingle"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys[bounds[at] + place].view(np.int32))], ["shingle"])
 
     return docs.select("text").mapInArrow(listed, "shingle int")
 
@@ -145,9 +150,8 @@ def line_sets(docs: DataFrame, ranks: np.ndarray, repeated: np.ndarray) -> DataF
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column("text")):
-                keys, bounds, first, last = _ordered_sets(batch.column("text")[a:b], ranks)
-                sets = keys.astype("<u4")
-                same = range_hashes(keys, bounds[:-1], bounds[1:]).view(np.int64)
+                sets, bounds, first, last = _ordered_sets(batch.column("text")[a:b], ranks)
+                same = range_hashes(sets.astype(np.uint64) + np.uint64(1), bounds[:-1], bounds[1:]).view(np.int64)
                 at, place = _prefix_places(bounds)
                 near = np.bincount(at[may_repeat(repeated, sets[bounds[at] + place])], minlength=len(same)) > 0
                 sizes = np.where(near, np.diff(bounds), 0)
@@ -168,45 +172,55 @@ def line_sets(docs: DataFrame, ranks: np.ndarray, repeated: np.ndarray) -> DataF
     return docs.select("doc_id", "text").where("text is not null").mapInArrow(split, schema)
 
 
-class _Earlier:
-    """Earlier lines that list one shingle, in blocks."""
-
-    def __init__(self) -> None:
-        self.blocks: list[list] = []
-
-    def repeats(self, place: int, line: np.ndarray) -> bool:
-        """Whether ``line`` is similar to a line added before; then adds it."""
-        n, known = len(line), np.sort(line)
-        hit = False
-        for block in self.blocks:
-            size, at = np.array(block[0]), np.array(block[1])
-            least = np.ceil(SIMILARITY / (1 + SIMILARITY) * (size + n) - 1e-9)
-            near = np.flatnonzero(1 + np.minimum(size - at, n - place) - 1 >= least)
-            if len(near):
-                sets = [block[2][k] for k in near]
-                flat = np.concatenate(sets)
-                shared = known[np.minimum(np.searchsorted(known, flat), n - 1)] == flat
-                starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]])
-                if (np.add.reduceat(shared, starts, dtype=np.int64) >= least[near]).any():
-                    hit = True
-                    break
-        if not self.blocks or len(self.blocks[-1][0]) == _BLOCK:
-            self.blocks.append([[], [], []])
-        for held, value in zip(self.blocks[-1], (n, place, line)):
-            held.append(value)
-        return hit
+def _shared(sets: np.ndarray, bounds: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many shingles the sets numbered ``a`` and ``b`` share, pair by pair."""
+    size, shared = np.diff(bounds), np.zeros(len(a), np.int64)
+    for pairs in np.split(np.arange(len(a)), np.flatnonzero(np.diff(np.cumsum(size[a] + size[b]) // _SHINGLES_AT_ONCE)) + 1):
+        both = np.concatenate([a[pairs], b[pairs]])
+        ends = np.cumsum(size[both])
+        at = np.arange(size[both].sum()) + np.repeat(bounds[both] - ends + size[both], size[both])
+        pair = np.tile(np.arange(len(pairs), dtype=np.uint64) << np.uint64(32), 2)
+        keys = np.sort(np.repeat(pair, size[both]) | sets[at])
+        twice = keys[1:][keys[1:] == keys[:-1]] >> np.uint64(32)
+        shared[pairs] = np.bincount(twice.astype(np.int64), minlength=len(pairs))
+    return shared
+
+
+def repeats_earlier(shingle: np.ndarray, place: np.ndarray, sets: np.ndarray, bounds: np.ndarray, known: int = 0) -> np.ndarray:
+    """Whether each line is similar to an earlier one with the same ``shingle``; lines come sorted by it.
+
+    All lines are compared with their first neighbour before, then those still without a match
+    with their second, and so on. The first ``known`` lines are only compared with.
+    """
+    size, found = np.diff(bounds), np.zeros(len(shingle), bool)
+    later, step = np.arange(known, len(shingle)), 0
+    while len(later):
+        step += 1
+        later = later[later >= step]
+        later = later[shingle[later] == shingle[later - step]]
+        earlier = later - step
+        least = np.ceil(SIMILARITY / (1 + SIMILARITY) * (size[later] + size[earlier]) - 1e-9)
+        near = np.minimum((size - place)[later], (size - place)[earlier]) >= least
+        found[later[near][_shared(sets, bounds, earlier[near], later[near]) >= least[near]]] = True
+        later = later[~found[later]]
+    return found
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come sorted by shingle, then by document and line."""
-    current, earlier = None, _Earlier()
-    for batch in batches:
-        hits = []
-        for shingle, place, line in zip(*(batch.column(c).to_pylist() for c in ("shingle", "place", "shingles"))):
-            if shingle != current:
-                current, earlier = shingle, _Earlier()
-            hits.append(earlier.repeats(place, np.frombuffer(line, "<u4")))
-        yield pa.RecordBatch.from_arrays([batch.column("same").filter(pa.array(hits, pa.bool_()))], ["same"])
+    held, size, known = [], 0, 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+            size += batch.nbytes
+        if held and (batch is None or size >= _BYTES_AT_ONCE):
+            rows = pa.Table.from_batches(held).combine_chunks()
+            data, offsets = text_bytes(rows.column("shingles").combine_chunks())
+            shingle = rows.column("shingle").to_numpy()
+            found = repeats_earlier(shingle, rows.column("place").to_numpy(), np.frombuffer(data.tobytes(), "<u4"), offsets // 4, known)
+            yield pa.RecordBatch.from_arrays([rows.column("same").combine_chunks().filter(pa.array(found))], ["same"])
+            rows = rows.slice(np.flatnonzero(np.diff(shingle, prepend=shingle[:1])).max(initial=0))
+            held, size, known = rows.to_batches(), 0, len(rows)
 
 
 def kept_lines(docs: DataFrame) -> DataFrame:
@@ -252,8 +266,9 @@ def kept_lines(docs: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with every repeated line taken out of ``text``; a text can end up empty."""
     lines = kept_lines(docs).select(F.col("doc_id").alias("of"), "kept")
-    text = F.array_join(
-        F.filter(F.split("text", "\n"), lambda _, place: F.array_contains(F.coalesce("kept", F.array().cast("array<int>")), place)), "\n"
-    )
+    kept = F.array_sort(F.coalesce("kept", F.array().cast("array<int>")))
+    # Through an array of one element, the text is split once for all its lines.
+    text = F.transform(F.array(F.split("text", "\n")), lambda parts: F.array_join(F.transform(kept, lambda place: parts[place]), "\n"))[0]
+    text = F.when(F.col("text").isNotNull(), text)
     joined = docs.join(lines, docs["doc_id"].eqNullSafe(lines["of"]), "left")
     return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
