@@ -15,7 +15,7 @@ text. A null text stays null. Rows with the same ``doc_id`` count as one documen
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -235,31 +235,48 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     distinct = stored(lines.groupBy("same", alone.alias("alone")).agg(first).select("same", "first.*"), "lines")
     schema = T.StructType([T.StructField("shingle", T.IntegerType()), T.StructField("place", T.IntegerType()), *distinct.schema])
 
-    def list_prefixes(repeated: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                data, offsets = text_bytes(batch.column("shingles"))
-                sets, bounds = np.frombuffer(data.tobytes(), "<u4"), offsets // 4
-                at, place = _prefix_places(bounds)
-                shingles = sets[bounds[at] + place]
-                near = may_repeat(repeated, shingles) if repeated is not None else np.ones(len(at), bool)
-                shingles, place, at = shingles[near].view(np.int32), place[near].astype(np.int32), at[near]
-                columns = batch.take(pa.array(at)).columns if repeated is not None else []
-                yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(place), *columns], schema.names[: 2 + len(columns)])
+    def prefixes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Line, place and name of every listed shingle, and the bytes of each line's set."""
+        data, offsets = text_bytes(batch.column("shingles"))
+        at, place = _prefix_places(offsets // 4)
+        return at, place, np.frombuffer(data.tobytes(), "<u4")[offsets[at] // 4 + place], np.diff(offsets)
 
-        return listed
+    def shared_by_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(prefixes(batch)[2].view(np.int32))], ["shingle"])
 
     # Copies of a line are gone now, so what still repeats is shared by different lines.
     some = distinct.where("octet_length(shingles) > 0")
     with shuffles_freed(docs.sparkSession):
-        repeated = repeated_shingles(some.mapInArrow(list_prefixes(None), "shingle int, place int"))
-    compared = (
-        some.mapInArrow(list_prefixes(repeated), schema)
-        .repartition("shingle")
-        .sortWithinPartitions("shingle", "doc_id", "line")
-        .select("shingle", "place", "same", "shingles")
-    )
-    repeats = stored(compared.mapInArrow(_find_repeats, "same long").distinct(), "repeats")
+        repeated = repeated_shingles(some.mapInArrow(shared_by_lines, "shingle int"))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, _, shingles, size = prefixes(batch)
+            yield pa.RecordBatch.from_arrays([pa.array([size.sum()]), pa.array([size[at[may_repeat(repeated, shingles)]].sum()])], ["held", "moved"])
+
+    held, moved = some.mapInArrow(measure, "held long, moved long").agg(F.sum("held"), F.sum("moved")).first()
+    # A line's set moves once for every shingle that it lists. Taking the shingles in turns, each
+    # turn moves about as much as the lines hold, and its files are gone before the next.
+    turns = -(-(moved or 0) // (held or 1))
+    repeats = docs.sparkSession.createDataFrame([], "same long")
+    for turn in range(turns):
+
+        def list_prefixes(batches: Iterator[pa.RecordBatch], turn: int = turn) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at, place, shingles, _ = prefixes(batch)
+                near = np.flatnonzero(shingles % np.uint32(turns) == turn)
+                near = near[may_repeat(repeated, shingles[near])]
+                columns = [pa.array(shingles[near].view(np.int32)), pa.array(place[near].astype(np.int32)), *batch.take(pa.array(at[near])).columns]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+        compared = (
+            some.mapInArrow(list_prefixes, schema)
+            .repartition("shingle")
+            .sortWithinPartitions("shingle", "doc_id", "line")
+            .select("shingle", "place", "same", "shingles")
+        )
+        repeats = repeats.unionAll(stored(compared.mapInArrow(_find_repeats, "same long").distinct(), "repeats"))
     return distinct.join(repeats, "same", "left_anti").groupBy("doc_id").agg(F.collect_list("line").alias("kept"))
 
 
