@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
 from signalmill.llm.batches import byte_values, prepare_workers, range_hashes, shuffles_freed, slices, stored, text_bytes
 from signalmill.llm.line_dedup import may_repeat, repeated_shingles
@@ -63,17 +62,24 @@ def passage_runs(data: np.ndarray, least: int = LEAST_BYTES) -> tuple[np.ndarray
 def _suffix_order(text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Suffixes sorted by their first ``width`` bytes at least, and the classes of ``STARTS // 2`` bytes or so."""
     padded = np.concatenate([text.astype(np.int64) + 1, np.zeros(8, np.int64)])
-    rank = np.zeros(len(text), np.int64)
+    key = np.zeros(len(text), np.int64)
     for k in range(7):
-        rank = rank * 257 + padded[k : k + len(text)]
-    rank, size, classes = np.unique(rank, return_inverse=True)[1] + 1, 7, None
-    while size < width:
-        after = np.zeros(len(text), np.int64)
-        after[: max(0, len(text) - size)] = rank[size:]
-        rank, size = np.unique(rank * (len(text) + 1) + after, return_inverse=True)[1] + 1, 2 * size
+        key = key * 257 + padded[k : k + len(text)]
+    # A rank is one more than the number of smaller suffixes. Only ties are sorted further.
+    rank, tied, size, classes = np.ones(len(text), np.int64), np.arange(len(text)), 7, None
+    while True:
+        sort = np.argsort(key)
+        tied, place = tied[sort], np.arange(len(tied))
+        new, held = np.diff(key[sort], prepend=-1) != 0, rank[tied]
+        before = np.maximum.accumulate(np.where(np.diff(held, prepend=0) != 0, place, 0))
+        rank[tied] = held + np.maximum.accumulate(np.where(new, place, 0)) - before
+        tied = tied[~(new & np.append(new[1:], True)[: len(new)])]
         if classes is None and size >= 28:
-            classes, known = rank, size
-    return np.argsort(rank, kind="stable"), classes, known
+            classes, known = rank.copy(), size
+        if size >= width:
+            return np.argsort(rank, kind="stable"), classes, known
+        after = np.append(rank, 0)[np.minimum(tied + size, len(text))]
+        key, size = rank[tied] * (len(text) + 1) + after, 2 * size
 
 
 def repeated_starts(text: np.ndarray, least: int = LEAST_BYTES) -> np.ndarray:
@@ -160,40 +166,33 @@ def find_repeats(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
             )
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by core and segment; copies of a segment are told without being held."""
-        ids, starts, segments, copied, size, last = [], [], [], [], 0, None
+        """Rows come sorted by core, with one row for all copies of a segment."""
+        held: list[tuple] = []
+        size, last = 0, None
 
         def found() -> pa.RecordBatch:
-            rows, begin, end = [], [], []
-            for k, hit in enumerate(_repeats_in(segments, least) if segments else []):
-                edges = np.flatnonzero(np.diff(np.concatenate([[False], hit | copied[k], [False]])))
-                rows += [k] * (len(edges) // 2)
-                begin += (starts[k] + edges[::2]).tolist()
-                end += (starts[k] + edges[1::2] + least - 1).tolist()
-            held = pa.array(ids, doc_type)
-            return pa.RecordBatch.from_arrays([held.take(pa.array(rows, pa.int64())), pa.array(begin, pa.int64()), pa.array(end, pa.int64())], ranges.names)
+            out: list[tuple] = []
+            for (core, digest, segment, copied), hit in zip(held, _repeats_in([h[2] for h in held], least) if held else []):
+                edges = np.flatnonzero(np.diff(np.concatenate([[False], hit | copied, [False]])))
+                out += [(core, digest, a, b + least - 1) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
+            columns = zip(*out) if out else [()] * 4
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["core", "digest", "first", "last"])
 
         for batch in batches:
-            copies: tuple[list, list, list] = ([], [], [])
-            for core, doc, start, segment in zip(*(batch.column(c).to_pylist() for c in places.names)):
-                if segments and core == last and segment == segments[-1]:
-                    copied[-1] = True
-                    for column, value in zip(copies, (doc, start, start + len(segment))):
-                        column.append(value)
-                    continue
-                if core != last and size >= BLOCK_BYTES:
+            for row in zip(*(batch.column(c).to_pylist() for c in ("core", "digest", "segment", "copied"))):
+                if row[0] != last and size >= BLOCK_BYTES:
                     yield found()
-                    ids, starts, segments, copied, size = [], [], [], [], 0
-                last, size = core, size + len(segment)
-                for column, value in zip((ids, starts, segments, copied), (doc, start, segment, False)):
-                    column.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(copies[0], doc_type), pa.array(copies[1], pa.int64()), pa.array(copies[2], pa.int64())], ranges.names)
+                    held, size = [], 0
+                last, size = row[0], size + len(row[2])
+                held.append(row)
         yield found()
 
-    ranges = T.StructType([doc_id]).add("start", "long").add("stop", "long")
-    doc_type = to_arrow_type(doc_id.dataType)
-    gathered = docs.mapInArrow(surroundings, places).repartition("core").sortWithinPartitions("core", "segment")
-    return gathered.mapInArrow(expand, ranges)
+    # Copies of a segment are counted before anything is gathered, and get its result by a join.
+    placed = stored(docs.mapInArrow(surroundings, places).withColumn("digest", F.xxhash64("segment")), "segments")
+    distinct = placed.groupBy("core", "digest").agg(F.first("segment").alias("segment"), (F.count(F.lit(1)) > 1).alias("copied"))
+    gathered = distinct.repartition("core").sortWithinPartitions("core", "digest")
+    ranges = gathered.mapInArrow(expand, "core long, digest long, first long, last long")
+    return placed.join(ranges, ["core", "digest"]).select("doc_id", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("stop"))
 
 
 def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
