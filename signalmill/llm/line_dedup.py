@@ -4,9 +4,11 @@ A line is the set of its word shingles (``SHINGLE_WORDS`` words; a shorter line
 A later line is removed when its Jaccard similarity to any earlier line, by ``doc_id`` and place,
 is at least ``SIMILARITY``, whether or not that earlier line is itself kept.
 
-Equal sets are grouped first. The rest is an exact similarity join: every line lists its shingles
-from rare to frequent, similar lines must share one of the first few, and size and position in
-that order rule out most other pairs before the sets are compared.
+Equal sets are grouped first, by a hash of their shingles' 64-bit hashes. The rest is a similarity
+join: every line lists its shingles from rare to frequent, similar lines must share one of the
+first few, and size and position in that order rule out most other pairs before the sets are
+compared. There a shingle has a 32-bit name. Sets so small that only an equal one is similar take
+no part, so two shingles that share a name by chance cannot make different short lines equal.
 
 Lines of fewer than ``FEWEST_WORDS`` words stay: closing brackets or "Thank you." repeat in any
 text. A null text stays null. Rows with the same ``doc_id`` count as one document, and a null
@@ -39,7 +41,7 @@ _SHINGLES_AT_ONCE = 1 << 21
 
 
 def _line_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Line of each shingle, its 32-bit hash, and the first line and last line of each row."""
+    """Line of each shingle, its 64-bit hash, and the first line and last line of each row."""
     found = words_of(column)
     breaks = np.flatnonzero(found.text == 10)
     line = np.searchsorted(breaks, found.start) + found.row
@@ -50,14 +52,19 @@ def _line_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     full = np.flatnonzero(line[SHINGLE_WORDS - 1 :] == line[: 1 - SHINGLE_WORDS]) if len(line) >= SHINGLE_WORDS else np.zeros(0, np.int64)
     first = np.concatenate([full, starts[short]])
     hashes = range_hashes(found.hash, first, np.concatenate([full + SHINGLE_WORDS, ends[short]]))
-    return line[first], (hashes >> np.uint64(32)).astype(np.uint32), edges[:-1], edges[1:]
+    return line[first], hashes, edges[:-1], edges[1:]
+
+
+def _names(hashes: np.ndarray) -> np.ndarray:
+    """The upper 32 bits of each hash."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(COUNTERS, np.int64)
     for batch in batches:
         for a, b in slices(batch.column(0)):
-            total += np.bincount(_line_shingles(batch.column(0)[a:b])[1] % COUNTERS, minlength=COUNTERS)
+            total += np.bincount(_names(_line_shingles(batch.column(0)[a:b])[1]) % COUNTERS, minlength=COUNTERS)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTERS)), pa.array(total)], ["counter", "n"])
 
 
@@ -77,23 +84,31 @@ def prefix_length(size: np.ndarray, similarity: float = SIMILARITY) -> np.ndarra
 
 
 def _prefix_places(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Set number and place of every listed shingle, for sets that lie between ``bounds``."""
+    """Set number and place of every listed shingle, for sets that lie between ``bounds``.
+
+    A set lists nothing if even one more shingle would make it too different.
+    """
     size = np.diff(bounds)
-    length = np.where(size > 0, prefix_length(size), 0)
+    length = np.where(size + 1e-9 >= SIMILARITY * (size + 1), prefix_length(size), 0)
     return np.repeat(np.arange(len(size)), length), np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
 
 
-def _ordered_sets(column: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sets of all lines from rare to frequent, with their bounds, and the lines of each row.
+def _ordered_sets(column: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sets of all lines from rare to frequent, with their bounds and hashes, and the lines of each row.
 
     A shingle is named by its counter's rank and its other 16 bits, so that names sort by rarity.
     """
-    line, shingle, first, last = _line_shingles(column)
+    line, hashes, first, last = _line_shingles(column)
+    shingle = _names(hashes)
     name = (ranks[shingle % COUNTERS] << np.uint64(16)) | (shingle >> np.uint32(16))
-    keys = np.sort((line.astype(np.uint64) << np.uint64(32)) | name)
-    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+    keys = (line.astype(np.uint64) << np.uint64(32)) | name
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.diff(keys, prepend=~keys[:1]) != 0
+    keys = keys[new]
     sizes = np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=last[-1])
-    return keys.astype(np.uint32), np.concatenate([[0], np.cumsum(sizes)]), first, last
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    return keys.astype(np.uint32), bounds, range_hashes(hashes[order[new]], bounds[:-1], bounds[1:]), first, last
 
 
 def _residues(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +147,7 @@ def listed_shingles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(0)):
-                keys, bounds, _, _ = _ordered_sets(batch.column(0)[a:b], ranks)
+                keys, bounds, *_ = _ordered_sets(batch.column(0)[a:b], ranks)
                 at, place = _prefix_places(bounds)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[bounds[at] + place].view(np.int32))], ["shingle"])
 
@@ -150,8 +165,7 @@ def line_sets(docs: DataFrame, ranks: np.ndarray, repeated: np.ndarray) -> DataF
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column("text")):
-                sets, bounds, first, last = _ordered_sets(batch.column("text")[a:b], ranks)
-                same = range_hashes(sets.astype(np.uint64) + np.uint64(1), bounds[:-1], bounds[1:]).view(np.int64)
+                sets, bounds, same, first, last = _ordered_sets(batch.column("text")[a:b], ranks)
                 at, place = _prefix_places(bounds)
                 near = np.bincount(at[may_repeat(repeated, sets[bounds[at] + place])], minlength=len(same)) > 0
                 sizes = np.where(near, np.diff(bounds), 0)
@@ -163,7 +177,7 @@ def line_sets(docs: DataFrame, ranks: np.ndarray, repeated: np.ndarray) -> DataF
                     [
                         batch.column("doc_id")[a:b].take(pa.array(rows)),
                         pa.array((np.arange(len(rows)) - first[rows]).astype(np.int32)),
-                        pa.array(same, mask=np.diff(bounds) == 0),
+                        pa.array(same.view(np.int64), mask=np.diff(bounds) == 0),
                         binary,
                     ],
                     schema.names,
