@@ -10,8 +10,7 @@ first few, and size and position in that order rule out most other pairs before
 compared. There a shingle has a 32-bit name. Sets so small that only an equal one is similar take
 no part, so two shingles that share a name by chance cannot make different short lines equal.
 
-Lines of fewer than ``FEWEST_WORDS`` words stay: closing brackets or "Thank you." repeat in any
-text. A null text stays null. Rows with the same ``doc_id`` count as one document, and a null
+Lines without a word stay, such as empty lines and closing brackets. A null text stays null. Rows with the same ``doc_id`` count as one document, and a null
 ``doc_id`` as the first.
 """
 
@@ -29,7 +28,6 @@ from pyspark.sql import types as T
 from signalmill.llm.batches import prepare_workers, range_hashes, shuffles_freed, slices, stored, text_bytes, words_of
 
 SHINGLE_WORDS = 5
-FEWEST_WORDS = 3
 SIMILARITY = 0.8
 #: Counters of the frequency table; shingles share them by hash. Any order gives the same result.
 COUNTERS = 1 << 16
@@ -48,7 +46,7 @@ def _line_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     edges = np.searchsorted(breaks, found.bounds) + np.arange(len(found.bounds))
     starts = np.flatnonzero(np.diff(line, prepend=-1))
     ends = np.append(starts[1:], len(line))
-    short = (ends - starts >= FEWEST_WORDS) & (ends - starts < SHINGLE_WORDS)
+    short = ends - starts < SHINGLE_WORDS
     full = np.flatnonzero(line[SHINGLE_WORDS - 1 :] == line[: 1 - SHINGLE_WORDS]) if len(line) >= SHINGLE_WORDS else np.zeros(0, np.int64)
     first = np.concatenate([full, starts[short]])
     hashes = range_hashes(found.hash, first, np.concatenate([full + SHINGLE_WORDS, ends[short]]))
@@ -157,7 +155,7 @@ def listed_shingles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
 def line_sets(docs: DataFrame, ranks: np.ndarray, repeated: np.ndarray) -> DataFrame:
     """``doc_id, line, same, shingles`` for every line: the set's hash, and the set from rare to frequent.
 
-    Lines that are too short have neither; lines that list no repeated shingle have no set, since
+    Lines without a word have neither; lines that list no repeated shingle have no set, since
     only an equal line can be similar to them.
     """
     schema = T.StructType([docs.schema["doc_id"]]).add("line", "integer").add("same", "long").add("shingles", "binary")
