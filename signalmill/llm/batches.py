@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import unicodedata
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -137,24 +139,67 @@ class Words:
     bounds: np.ndarray
 
 
+#: Scripts written without spaces between words, as Unicode names their characters.
+_UNSPACED = re.compile(
+    r"(HALFWIDTH )?(CJK|IDEOGRAPHIC|HIRAGANA|KATAKANA|BOPOMOFO|THAI|LAO|KHMER|MYANMAR|TAI|NEW TAI|BALINESE|JAVANESE|YI|NUSHU|TANGUT|KHITAN)\b"
+)
+#: What a byte is to words: no part, part of one, a word's first byte by itself, or the rest of such a word.
+_OUTSIDE, _LETTER, _ALONE, _REST = range(4)
+
+
+@lru_cache(1)
+def _character_kinds() -> np.ndarray:
+    """The kind of every character; those from the last entry on are no part of words."""
+    kinds = np.zeros(0x323B1, np.uint8)
+    for code in range(len(kinds) - 1):
+        category = unicodedata.category(chr(code))
+        if category[0] in "LMN":
+            unspaced = category[0] != "N" and _UNSPACED.match(unicodedata.name(chr(code), ""))
+            kinds[code] = _LETTER if not unspaced else _REST if category[0] == "M" else _ALONE
+    return kinds
+
+
 @lru_cache(1)
-def _word_byte() -> np.ndarray:
-    return np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
+def _ascii_kinds() -> np.ndarray:
+    return np.array([_LETTER if b < 0x80 and chr(b).isalnum() else _OUTSIDE for b in range(256)], np.uint8)
+
+
+def _byte_kinds(data: np.ndarray) -> np.ndarray:
+    """The kind of every byte of UTF-8 text."""
+    kinds = _ascii_kinds()[data]
+    lead = np.flatnonzero(data >= 0xC0)
+    if len(lead):
+        padded = np.concatenate([data, np.zeros(3, np.uint8)])
+        size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+        code = data[lead].astype(np.int64) & (0x7F >> size)
+        for k in range(1, 4):
+            code = np.where(size > k, (code << 6) | (padded[lead + k] & 0x3F), code)
+        found = _character_kinds()
+        kind = found[np.minimum(code, len(found) - 1)]
+        kinds[lead] = kind
+        rest = np.where(kind == _ALONE, _REST, kind)
+        for k in range(1, 4):
+            more = (size > k) & (lead + k < len(data))
+            kinds[lead[more] + k] = rest[more]
+    return kinds
 
 
 def words_of(column: pa.Array) -> Words:
-    """Lower-cased runs of letters and digits with a 64-bit hash each.
+    """Lower-cased runs of Unicode letters, marks and digits with a 64-bit hash each.
 
-    Bytes above ASCII count as letters. Words never cross rows.
+    In scripts without spaces every character is a word. Words never cross rows.
     """
     data, bounds = text_bytes(pc.utf8_lower(column.cast(pa.large_string())))
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _word_byte()[data]
-    first, last = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
+    kinds = np.zeros(len(data) + 2, np.uint8)
+    kinds[1:-1] = _byte_kinds(data)
+    here, before = kinds[1:-1], kinds[:-2]
+    first = (here == _ALONE) | ((here != _OUTSIDE) & (before == _OUTSIDE)) | ((here == _LETTER) & (before > _LETTER))
     edges = bounds[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
-    first[edges] = inside[1:-1][edges]
-    last[edges - 1] = inside[1:-1][edges - 1]
+    first[edges] = here[edges] != _OUTSIDE
+    # A word ends where the next begins or where no word is.
+    last = (here != _OUTSIDE) & (np.append(first[1:], True)[: len(first)] | (kinds[2:] == _OUTSIDE))
+    last[edges - 1] = here[edges - 1] != _OUTSIDE
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(start, bounds)))
     return Words(row, start, range_hashes(byte_values()[data], start, end), data, bounds)
