@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import signalmill
 from signalmill.session import job_dir
@@ -24,6 +25,8 @@ from signalmill.session import job_dir
 ROWS_PER_BATCH = 500
 #: Text bytes that the vectorised helpers work on at once; one longer text goes alone.
 SLICE_BYTES = 1 << 20
+#: The column of row numbers, named so that no table has it already.
+ROW = "signalmill_row"
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -73,6 +76,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a number of its own for every row in the column ``ROW``.
+
+    Rows are stored with their numbers, since a row read again could get another one.
+    """
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Consecutive row ranges of a text or binary column of at most ``max_bytes`` each."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)

@@ -10,8 +10,8 @@ first few, and size and position in that order rule out most other pairs before
 compared. There a shingle has a 32-bit name. Sets so small that only an equal one is similar take
 no part, so two shingles that share a name by chance cannot make different short lines equal.
 
-Lines without a word stay, such as empty lines and closing brackets. A null text stays null. Rows with the same ``doc_id`` count as one document, and a null
-``doc_id`` as the first.
+Lines without a word stay, such as empty lines and closing brackets. A null text stays null. Every
+row is a document of its own, also where rows share a ``doc_id``; a null ``doc_id`` comes first.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalmill.llm.batches import prepare_workers, range_hashes, shuffles_freed, slices, stored, text_bytes, words_of
+from signalmill.llm.batches import ROW, numbered, prepare_workers, range_hashes, shuffles_freed, slices, stored, text_bytes, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -153,12 +153,12 @@ def listed_shingles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
 
 
 def line_sets(docs: DataFrame, ranks: np.ndarray, repeated: np.ndarray) -> DataFrame:
-    """``doc_id, line, same, shingles`` for every line: the set's hash, and the set from rare to frequent.
+    """``doc_id, row, line, same, shingles`` for every line: the set's hash, and the set from rare to frequent.
 
     Lines without a word have neither; lines that list no repeated shingle have no set, since
     only an equal line can be similar to them.
     """
-    schema = T.StructType([docs.schema["doc_id"]]).add("line", "integer").add("same", "long").add("shingles", "binary")
+    schema = T.StructType([docs.schema["doc_id"], docs.schema["row"]]).add("line", "integer").add("same", "long").add("shingles", "binary")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,6 +174,7 @@ def line_sets(docs: DataFrame, ranks: np.ndarray, repeated: np.ndarray) -> DataF
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id")[a:b].take(pa.array(rows)),
+                        batch.column("row")[a:b].take(pa.array(rows)),
                         pa.array((np.arange(len(rows)) - first[rows]).astype(np.int32)),
                         pa.array(same.view(np.int64), mask=np.diff(bounds) == 0),
                         binary,
@@ -181,7 +182,7 @@ def line_sets(docs: DataFrame, ranks: np.ndarray, repeated: np.ndarray) -> DataF
                     schema.names,
                 )
 
-    return docs.select("doc_id", "text").where("text is not null").mapInArrow(split, schema)
+    return docs.select("doc_id", "row", "text").where("text is not null").mapInArrow(split, schema)
 
 
 def _shared(sets: np.ndarray, bounds: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -236,14 +237,14 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def kept_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, kept``: the numbers, from 0, of the lines that stay in each document."""
+    """``row, kept``: the numbers, from 0, of the lines that stay in each row of ``docs``, which has a number in ``row``."""
     prepare_workers(docs.sparkSession)
     with shuffles_freed(docs.sparkSession):
         ranks = shingle_ranks(docs)
         repeated = repeated_shingles(listed_shingles(docs, ranks))
     lines = line_sets(docs, ranks, repeated)
-    first = F.min(F.struct(F.col("doc_id"), F.col("line"), F.col("shingles"))).alias("first")
-    alone = F.when(F.col("same").isNull(), F.struct("doc_id", "line"))
+    first = F.min(F.struct("doc_id", "row", "line", "shingles")).alias("first")
+    alone = F.when(F.col("same").isNull(), F.struct("row", "line"))
     distinct = stored(lines.groupBy("same", alone.alias("alone")).agg(first).select("same", "first.*"), "lines")
     schema = T.StructType([T.StructField("shingle", T.IntegerType()), T.StructField("place", T.IntegerType()), *distinct.schema])
 
@@ -285,19 +286,20 @@ def kept_lines(docs: DataFrame) -> DataFrame:
         compared = (
             some.mapInArrow(list_prefixes, schema)
             .repartition("shingle")
-            .sortWithinPartitions("shingle", "doc_id", "line")
+            .sortWithinPartitions("shingle", "doc_id", "row", "line")
             .select("shingle", "place", "same", "shingles")
         )
         repeats = repeats.unionAll(stored(compared.mapInArrow(_find_repeats, "same long").distinct(), "repeats"))
-    return distinct.join(repeats, "same", "left_anti").groupBy("doc_id").agg(F.collect_list("line").alias("kept"))
+    return distinct.join(repeats, "same", "left_anti").groupBy("row").agg(F.collect_list("line").alias("kept"))
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with every repeated line taken out of ``text``; a text can end up empty."""
-    lines = kept_lines(docs).select(F.col("doc_id").alias("of"), "kept")
+    rows = numbered(docs)
+    lines = kept_lines(rows.select(F.col(ROW).alias("row"), "doc_id", "text"))
     kept = F.array_sort(F.coalesce("kept", F.array().cast("array<int>")))
     # Through an array of one element, the text is split once for all its lines.
     text = F.transform(F.array(F.split("text", "\n")), lambda parts: F.array_join(F.transform(kept, lambda place: parts[place]), "\n"))[0]
     text = F.when(F.col("text").isNotNull(), text)
-    joined = docs.join(lines, docs["doc_id"].eqNullSafe(lines["of"]), "left")
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    joined = rows.join(lines.withColumnRenamed("row", "of"), F.col(ROW) == F.col("of"), "left")
+    return joined.select(*[text.alias(c) if c == "text" else rows[c] for c in docs.columns])

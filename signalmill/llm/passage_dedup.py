@@ -8,7 +8,7 @@ surroundings are gathered in blocks of bounded size. In a block, intervals of th
 transform are extended backwards, breadth first, one byte a round: round by round this finds where
 neighbouring suffixes stop agreeing, and what still agrees after ``LEAST_BYTES`` bytes is repeated.
 
-Null and short texts lose nothing. Rows with one ``doc_id`` count as one document.
+Null and short texts lose nothing. Every row is a text of its own, also where rows share a ``doc_id``.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalmill.llm.batches import byte_values, prepare_workers, range_hashes, shuffles_freed, slices, stored, text_bytes
+from signalmill.llm.batches import ROW, byte_values, numbered, prepare_workers, range_hashes, shuffles_freed, slices, stored, text_bytes
 from signalmill.llm.line_dedup import may_repeat, repeated_shingles
 
 LEAST_BYTES = 400
@@ -200,8 +200,10 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
 
     A cut can fall inside a character, so what is kept need not be valid UTF-8.
     """
-    ranges = stored(find_repeats(docs, least), "passages").groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
-    joined = docs.select("doc_id", "text").join(ranges, F.col("doc_id").eqNullSafe(F.col("of")), "left").select("doc_id", "text", "ranges")
+    rows = numbered(docs.select("doc_id", "text"))
+    found = stored(find_repeats(rows.select(F.col(ROW).alias("doc_id"), "text"), least), "passages")
+    ranges = found.groupBy(F.col("doc_id").alias(ROW)).agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    joined = rows.join(ranges, ROW, "left").select("doc_id", "text", "ranges")
     schema = T.StructType([docs.schema["doc_id"]]).add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

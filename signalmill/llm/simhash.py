@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from signalmill.llm.batches import prepare_workers, slices, stored
+from signalmill.llm.batches import ROW, numbered, prepare_workers, slices, stored
 from signalmill.llm.components import components
 
 SHINGLE_WORDS = 4
@@ -46,17 +46,18 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` (as a signed long) of every row of ``docs``."""
+    """``fingerprint`` (a signed long) of every row of ``docs``, after its columns besides ``text``."""
     prepare_workers(docs.sparkSession)
-    schema = T.StructType([docs.schema["doc_id"]]).add("fingerprint", "long")
+    others = [c for c in docs.columns if c != "text"]
+    schema = T.StructType([docs.schema[c] for c in others]).add("fingerprint", "long")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 found = np.array([fingerprint(t.as_py(), words) for t in batch.column("text")[a:b]], np.uint64)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], pa.array(found.view(np.int64))], schema.names)
+                yield pa.RecordBatch.from_arrays([*(batch.column(c)[a:b] for c in others), pa.array(found.view(np.int64))], schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(mark, schema)
+    return docs.mapInArrow(mark, schema)
 
 
 def segments(most_bits: int = MOST_BITS) -> list[tuple[int, int]]:
@@ -101,24 +102,29 @@ def close_pairs(marks: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     return index.alias("x").join(index.alias("y"), same & near & chosen).select(F.col("x.fingerprint").alias("a"), F.col("y.fingerprint").alias("b"))
 
 
+def _rooted(nodes: DataFrame, most_bits: int) -> DataFrame:
+    """``nodes``, one row for each ``fingerprint``, with the ``component`` of linked fingerprints."""
+    linked = components(close_pairs(nodes.select("fingerprint"), most_bits)).withColumnRenamed("node", "fingerprint")
+    return nodes.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` per row; a component is named by its smallest ``doc_id``.
 
     Documents with one fingerprint are one node of the link graph, however many copies there are.
     """
-    marked = stored(fingerprints(docs, words), "fingerprints")
-    nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    linked = components(close_pairs(nodes.select("fingerprint"), most_bits)).withColumnRenamed("node", "fingerprint")
-    rooted = nodes.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    marked = stored(fingerprints(docs.select("doc_id", "text"), words), "fingerprints")
+    rooted = _rooted(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), most_bits)
     named = rooted.groupBy("component").agg(F.min("first").alias("component_id"))
     of = rooted.join(named, "component").select("fingerprint", "component_id")
     return marked.join(of, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_first_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names their component: one document of each group.
-
-    Rows that share a ``doc_id`` count as one document.
-    """
-    first = near_duplicates(docs, words, most_bits).where("doc_id <=> component_id").select(F.col("doc_id").alias("of")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["of"]), "left_semi")
+    """One row of ``docs`` from each component: the one with the smallest ``doc_id``, null last."""
+    rows = numbered(docs)
+    marked = stored(fingerprints(rows.select(ROW, "doc_id", "text"), words), "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    nodes = marked.groupBy("fingerprint").agg(F.min(place).alias("first"))
+    first = _rooted(nodes, most_bits).groupBy("component").agg(F.min("first").alias("first")).select(F.col("first").getField(ROW).alias(ROW))
+    return rows.join(first, ROW, "left_semi").select(*docs.columns)
