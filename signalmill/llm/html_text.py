@@ -3,8 +3,13 @@
 A page is cut into blocks at block-level tags. The first pass decides clear cases by length,
 stop-word density and link density. In the second, blocks too short or too plain to tell take the
 label of their nearest decided neighbours, so that a one-line paragraph stays in its article and
-a caption goes with its menu. Parts that markup names as something other than the article
-(navigation, footers, forms, scripts, adverts, comments ...) are never blocks.
+a caption goes with its menu. Parts whose tag or role is not for articles (navigation, footers,
+scripts ...) and hidden parts are never blocks.
+
+Forms and classes or ids such as "comments" or "has-sidebar" are weaker signs, since they can also
+wrap the article. Such an element goes if no block in it is clearly article text. If its name says
+nothing else ("comments", but not "has-sidebar"), it also goes when at least half of what can be
+the page's article lies outside of such elements.
 
 A null or empty page has an empty text.
 """
@@ -33,11 +38,13 @@ STOP_WORDS = frozenset(
     "al como con cuando del donde el ella ellos es esta este ha hay las lo los más mi muy no o para pero por se ser si sin sobre su sus también uno y ya".split()
 )
 BLOCK_TAGS = frozenset(
-    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hgroup hr html li main ol p pre section summary table tbody td tfoot th thead title tr ul".split()
+    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 header hgroup hr html li main ol p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-LEFT_OUT_TAGS = frozenset("aside button datalist dialog footer form head iframe label menu nav noscript object select svg template textarea title".split())
-LEFT_OUT_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
+LEFT_OUT_TAGS = frozenset("aside button datalist dialog footer head iframe label menu nav noscript object select svg template textarea title".split())
+LEFT_OUT_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+#: Tags inside sentences; such an element is no wrapper.
+PHRASE_TAGS = frozenset("a abbr b cite code em i mark q s small span strong sub sup time u".split())
 #: Words in a class or id that name a part outside the article.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer discussion disqus footer form gdpr login masthead menu modal nav navbar navigation "
@@ -48,45 +55,61 @@ _TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>|</?[a-z][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def _left_out(tag: str, rest: str, inside: list[tuple[str, bool]]) -> bool:
-    """Whether markup names this element as something other than the article."""
+def _attributes(rest: str) -> dict[str, str]:
+    """Lower-case names and values of a tag's attributes; the first of a repeated name counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(rest):
+        found.setdefault(name.lower(), "".join(values).lower())
+    return found
+
+
+def _left_out(tag: str, given: dict[str, str], inside: list[tuple]) -> bool:
+    """Whether an element is hidden or of a kind that holds no article."""
     if tag in LEFT_OUT_TAGS:
         return True
     if tag == "header":
-        return not any(t in ("article", "main") for t, _ in inside)
-    if tag in ("html", "body", "article", "main") or not rest:
+        return not any(t in ("article", "main") for t, *_ in inside)
+    if tag in ("html", "body", "article", "main"):
         return False
-    for name, *values in _NAMES.findall(rest):
-        name, value = name.lower(), "".join(values).lower()
-        if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in LEFT_OUT_ROLES:
-            return True
-        if name in ("class", "id") and not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return bool(_HIDDEN.search(rest))
+    hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDDEN.search(given.get("style", ""))
+    return bool(hidden) or given.get("role") in LEFT_OUT_ROLES
+
+
+def _named(tag: str, given: dict[str, str]) -> bool | None:
+    """Whether a form, class or id names a part outside the article: wholly (true), partly (false) or not (none)."""
+    if tag in ("html", "body", "article", "main"):
+        return None
+    names = [set(re.findall("[a-z]+", name)) for name in f"{given.get('class', '')} {given.get('id', '')}".split()]
+    if tag == "form" or given.get("role") == "form" or any(words and words <= LEFT_OUT_NAMES for words in names):
+        return True
+    return None if all(LEFT_OUT_NAMES.isdisjoint(words) for words in names) else False
 
 
-def blocks_of(page: str) -> list[tuple[str, float]]:
-    """Text and share of linked characters of every block outside the parts that are left out."""
+def blocks_of(page: str) -> list[tuple[str, float, frozenset[tuple[int, bool]]]]:
+    """Every block outside the parts that are left out: text, share of linked characters, and the
+    named elements around it, each with its place in the page and whether it is wholly named."""
     blocks, text, linked = [], [], 0
-    inside: list[tuple[str, bool]] = []
+    inside: list[tuple[str, bool, tuple[int, bool] | None]] = []
     out = links = at = 0
 
     def close() -> None:
         nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            blocks.append((joined, min(1.0, linked / len(joined))))
+            blocks.append((joined, min(1.0, linked / len(joined)), frozenset(name for *_, name in inside if name)))
         text.clear()
         linked = 0
 
     def leave(depth: int) -> None:
         nonlocal out, links
-        for tag, hidden in inside[depth:]:
+        if any(name for *_, name in inside[depth:]):
+            close()
+        for tag, hidden, _ in inside[depth:]:
             out -= hidden
             links -= tag == "a"
         del inside[depth:]
@@ -112,8 +135,13 @@ def blocks_of(page: str) -> list[tuple[str, float]]:
                 depth = next((k for k in range(len(inside) - 1, -1, -1) if inside[k][0] in BLOCK_TAGS), None)
                 if depth is not None and inside[depth][0] == "p":
                     leave(depth)
-            hidden = _left_out(tag, token["rest"], inside)
-            inside.append((tag, hidden))
+            given = _attributes(token["rest"])
+            hidden, name = _left_out(tag, given, inside), _named(tag, given)
+            if tag in PHRASE_TAGS:
+                hidden, name = hidden or bool(name), None
+            if name is not None:
+                close()
+            inside.append((tag, hidden, None if name is None else (at, name)))
             out += hidden
             links += tag == "a"
     if not out:
@@ -132,16 +160,29 @@ def classify(text: str, linked: float) -> bool | None:
     return True if words and sum(w in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words) else None
 
 
+def _without_named_parts(blocks: list[tuple], labels: list[bool | None]) -> list[tuple[str, bool | None]]:
+    """Text and label of the blocks that no named element takes out of the article."""
+    sure = True in labels
+    holding = frozenset().union(*(names for (*_, names), label in zip(blocks, labels) if label or label is None and not sure))
+    core = [(len(text), names) for (text, _, names), label in zip(blocks, labels) if label is not False and names <= holding]
+    # Of nested parts, those around most of the article are wrappers and the inner ones are not.
+    depth, reached, wanted = -1, 0, sum(size for size, _ in core) / 2 if sure else min(1, len(core))
+    while reached < wanted:
+        depth += 1
+        reached = sum(size for size, names in core if sum(wholly for _, wholly in names) <= depth)
+    return [(text, label) for (text, _, names), label in zip(blocks, labels) if names <= holding and sum(wholly for _, wholly in names) <= depth]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in order, with an empty line between them."""
-    blocks = blocks_of(page or "")
-    labels = [classify(*b) for b in blocks]
+    found = blocks_of(page or "")
+    blocks = _without_named_parts(found, [classify(text, linked) for text, linked, _ in found])
     before, last = [], None
-    for label in labels:
+    for _, label in blocks:
         last = label if label is not None else last
         before.append(last)
     kept, following = [], None
-    for (text, _), label, previous in zip(reversed(blocks), reversed(labels), reversed(before)):
+    for (text, label), previous in zip(reversed(blocks), reversed(before)):
         following = label if label is not None else following
         # Undecided blocks go only if all decided neighbours do.
         if label or label is None and (previous or following or previous is following is None):

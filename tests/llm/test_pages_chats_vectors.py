@@ -21,6 +21,11 @@ PARAGRAPH = "The fence was old and the dog that lived behind it had never been o
      PARAGRAPH),
     (f"<script>var a = '<p>no</p>';</script><!-- <p>no --><p>{PARAGRAPH}\n\t again</p><aside>{PARAGRAPH}</aside><form><p>{PARAGRAPH}</p></form>", f"{PARAGRAPH} again"),
     ("<p>1 < 2 and <b", "1 < 2 and <b"),
+    (f"<div style='overflow:hidden' data-note='class=ad id=nav'><p>{PARAGRAPH}</p></div>", PARAGRAPH),
+    (f"<div class='page has-sidebar'><h1>Fences</h1><p>{PARAGRAPH}</p><div class='sidebar'><p>{PARAGRAPH}</p></div></div>", f"Fences\n\n{PARAGRAPH}"),
+    (f"<p>{PARAGRAPH}</p>" + f"<div class='elementor-widget-container'><p>{PARAGRAPH}</p></div>" * 2, "\n\n".join([PARAGRAPH] * 3)),
+    (f"<div class=ad><p>{PARAGRAPH}</p></div><p>{'Fences ' * 30}</p>", " ".join(["Fences"] * 30)),
+    (f"<form id=aspnetForm><p>{PARAGRAPH}</p><p>End.</p><div id=comments><p>{PARAGRAPH}</p></div></form>", f"{PARAGRAPH}\n\nEnd."),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text
