@@ -214,3 +214,23 @@ def words_of(column: pa.Array) -> Words:
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(start, bounds)))
     return Words(row, start, range_hashes(byte_values()[data], start, end), data, bounds)
+
+
+def runs_of(column: pa.Array, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and 64-bit hash of every longest run of bytes that ``members`` (256 booleans) holds.
+
+    Only A-Z are lower-cased. Runs never cross rows.
+    """
+    data, bounds = text_bytes(column)
+    inside = members[data]
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    edges = bounds[1:-1]
+    edges = edges[(edges > 0) & (edges < len(data))]
+    first[edges], last[edges - 1] = inside[edges], inside[edges - 1]
+    start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    small = np.arange(256)
+    small[65:91] += 32
+    row = np.repeat(np.arange(len(column)), np.diff(np.searchsorted(start, bounds)))
+    return row, range_hashes(byte_values()[small][data], start, end)

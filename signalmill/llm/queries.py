@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.llm import decontaminate, html_text, language_id, license_scan, line_dedup, mixing, passage_dedup, simhash, vector_search
+from signalmill.llm import decontaminate, html_text, language_id, lexical_search, license_scan, line_dedup, mixing, passage_dedup, simhash, vector_codes, vector_search
+from signalmill.llm.batches import stored
 from signalmill.session import use_utc
 
 
@@ -66,9 +69,34 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others, in whole 256ths."""
     vectors = table(spark, data_dir, "embeddings")
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vector_search.search(vectors.where(finite).select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0)
+    return vector_search.search(vectors.where(finite("embedding")).select("vec_id", in_whole_steps("embedding", 256).alias("vector")), F.col("vec_id") % 50 == 0)
+
+
+def finite(vector: str) -> Column:
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
+def in_whole_steps(vector: str, steps: int) -> Column:
+    """A vector with its components in whole ``1 / steps``, rounded down."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * steps).cast("double"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four bytes, with what the compression costs it and its label."""
+    rows = table(spark, data_dir, "embeddings").where(finite("embedding"))
+    rows = rows.select("vec_id", "label", in_whole_steps("embedding", 1024).alias("vector"))
+    books = vector_codes.fit(rows)
+    coded = stored(vector_codes.encode(rows, books), "codes")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, books.astype(int).ravel().tolist())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
