@@ -7,7 +7,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.llm import decontaminate, html_text, language_id, lexical_search, license_scan, line_dedup, mixing, passage_dedup, simhash, vector_codes, vector_search
+from signalmill.llm import decontaminate, html_text, language_id, lexical_search, license_scan, line_dedup, mixing, passage_dedup, shingle_join, simhash, vector_codes, vector_search
 from signalmill.llm.batches import stored
 from signalmill.session import use_utc
 
@@ -103,3 +103,9 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur more than once."""
     cut = passage_dedup.remove_repeats(table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of documents with mostly the same word shingles that every document belongs to."""
+    found = shingle_join.similar_documents(table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
