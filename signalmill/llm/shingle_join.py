@@ -28,10 +28,11 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalmill.llm.batches import prepare_workers, range_hashes, runs_of, slices, stored, text_bytes
+from signalmill.llm.batches import mix, prepare_workers, range_hashes, runs_of, slices, stored, text_bytes
 from signalmill.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -74,29 +75,50 @@ def _ranks(docs: DataFrame) -> np.ndarray:
     return ranks
 
 
+def _ordered(column: pa.Array, ranks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The distinct shingles of every row in order, the bounds of the rows, and a hash of each set; null for the empty one.
+
+    With ``ranks`` rare shingles come first. A shingle keeps all its bits, since a counter's rank takes
+    the place of the bits that choose the counter.
+    """
+    row, hashes = shingles(column)
+    names = hashes if ranks is None else (ranks[hashes >> np.uint64(48)] << np.uint64(48)) | (hashes & np.uint64((1 << 48) - 1))
+    order = np.argsort(names)
+    order = order[np.argsort(row[order].astype(np.uint32), kind="stable")]
+    row, names = row[order], names[order]
+    new = (np.diff(row, prepend=-1) != 0) | (np.diff(names, prepend=~names[:1]) != 0)
+    bounds = np.append(0, np.cumsum(np.bincount(row[new], minlength=len(column))))
+    # The sum does not depend on the order.
+    sums = np.append(np.uint64(0), np.cumsum(mix(hashes[order[new]]), dtype=np.uint64))
+    same = pa.array(mix(np.diff(sums[bounds])).view(np.int64), mask=np.diff(bounds) == 0)
+    return names[new], bounds, same
+
+
 def _sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, size, same, bits, shingles``: each set's identity, signature, and shingles from rare to frequent."""
+    """``doc_id, size, same, bits, rarest``: each set's size, identity, signature, and the shingles it can be found by."""
     ranks = _ranks(docs)
-    schema = T.StructType([docs.schema["doc_id"]]).add("size", "long").add("same", "long").add("bits", "binary").add("shingles", "binary")
+    schema = T.StructType([docs.schema["doc_id"]]).add("size", "long").add("same", "long").add("bits", "binary").add("rarest", "binary")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column("text")):
-                row, hashes = shingles(batch.column("text")[a:b])
-                names = (ranks[hashes >> np.uint64(48)] << np.uint64(48)) | (hashes & np.uint64((1 << 48) - 1))
-                order = np.argsort(names)
-                order = order[np.argsort(row[order].astype(np.uint32), kind="stable")]
-                row, names = row[order], names[order]
-                new = (np.diff(row, prepend=-1) != 0) | (np.diff(names, prepend=~names[:1]) != 0)
-                row, names = row[new], names[new]
-                size = np.bincount(row, minlength=b - a)
-                ends = np.cumsum(size)
+                names, bounds, same = _ordered(batch.column("text")[a:b], ranks)
+                size = np.diff(bounds)
+                row = np.repeat(np.arange(b - a), size)
                 bits = np.zeros((b - a, BITS), bool)
                 bits[row, (names % np.uint64(BITS)).astype(np.int64)] = True
-                binary = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(np.append(0, ends * 8).astype(np.int32)), pa.py_buffer(names)])
-                signatures = pa.array([s.tobytes() for s in np.packbits(bits, axis=1)], pa.binary())
-                same = pa.array(range_hashes(names, ends - size, ends).view(np.int64), mask=size == 0)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], pa.array(size), same, signatures, binary], schema.names)
+                # Similar sets share one of so many of their rarest shingles.
+                listed = size - -(-PERCENT * size // 100) + 1
+                rarest = names[np.arange(len(names)) - bounds[row] < listed[row]]
+                offsets = np.append(0, np.cumsum(np.where(size > 0, listed, 0))) * 8
+                columns = [
+                    batch.column("doc_id")[a:b],
+                    pa.array(size),
+                    same,
+                    pa.array([s.tobytes() for s in np.packbits(bits, axis=1)], pa.binary()),
+                    pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(rarest)]),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return stored(docs.select("doc_id", "text").mapInArrow(split, schema), "sets")
 
@@ -106,20 +128,19 @@ def _least_overlap(total: np.ndarray) -> np.ndarray:
     return -(-PERCENT * total // (100 + PERCENT))
 
 
-def _rarest(sets: DataFrame) -> DataFrame:
-    """``key, same``: the shingles by which every set can be found."""
+def _shared(sets: DataFrame) -> DataFrame:
+    """``key, same, hub``: shingles by which several sets can be found, with these sets and the first of them."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column("shingles"))
-            size = np.diff(offsets) // 8
-            length = size - -(-PERCENT * size // 100) + 1
-            at = np.repeat(np.arange(len(size)), length)
-            place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-            names = np.frombuffer(data.tobytes(), "<i8")[offsets[at] // 8 + place]
-            yield pa.RecordBatch.from_arrays([pa.array(names), batch.column("same").take(pa.array(at))], ["key", "same"])
+            data, offsets = text_bytes(batch.column("rarest"))
+            same = batch.column("same").take(pa.array(np.repeat(np.arange(len(batch)), np.diff(offsets) // 8)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(data.tobytes(), "<i8")), same], ["key", "same"])
 
-    return sets.where("same is not null").select("same", "shingles").mapInArrow(listed, "key long, same long")
+    keys = sets.where("same is not null").select("same", "rarest").mapInArrow(listed, "key long, same long")
+    group = W.partitionBy("key")
+    found = keys.withColumn("hub", F.min("same").over(group)).withColumn("last", F.max("same").over(group))
+    return found.where("hub <> last").drop("last").distinct()
 
 
 def _joined(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
@@ -145,21 +166,32 @@ def _may_be_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return _joined(pairs, sets, "size", "bits").mapInArrow(compare, "a long, b long")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs that are similar by their shingles."""
+def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that are similar by their shingles, read again from one text of each set."""
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch.column("text")):
+                text = batch.column("text")[a:b]
+                yield pa.RecordBatch.from_arrays([_ordered(text)[2], text], ["same", "text"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
-            for one, two in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-                one, two = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64)
-                shared = np.count_nonzero(two[np.minimum(np.searchsorted(two, one), len(two) - 1)] == one)
-                similar.append(shared >= _least_overlap(len(one) + len(two)))
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            for a, b in slices(batch.column("text_a")):
+                (one, ones, _), (two, twos, _) = (_ordered(batch.column(c)[a:b]) for c in ("text_a", "text_b"))
+                similar = np.zeros(b - a, bool)
+                for k in range(b - a):
+                    left, right = one[ones[k] : ones[k + 1]], two[twos[k] : twos[k + 1]]
+                    shared = np.count_nonzero(right[np.minimum(np.searchsorted(right, left), len(right) - 1)] == left)
+                    similar[k] = shared >= _least_overlap(len(left) + len(right))
+                yield batch.select(["a", "b"])[a:b].filter(pa.array(similar))
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("same")).distinct()
-    held = sets.select("same", "shingles").join(asked, "same", "left_semi").dropDuplicates(["same"])
-    return _joined(pairs, held, "shingles").mapInArrow(compare, "a long, b long")
+    ids = sets.join(asked, "same", "left_semi").groupBy("same").agg(F.min("doc_id").alias("of")).select("of").distinct()
+    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("of")), "left_semi").select("text")
+    # Rows that share a doc_id are told apart by what they hold.
+    held = stored(texts.mapInArrow(named, "same long, text string").join(asked, "same", "left_semi").dropDuplicates(["same"]), "texts")
+    return stored(_joined(pairs, held, "text").mapInArrow(compare, "a long, b long"), "similar")
 
 
 def _tiles(shared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -227,22 +259,21 @@ def _candidates(tiles: DataFrame, most: int) -> DataFrame:
     return sorted_tiles.mapInArrow(compare, "a long, b long, more boolean").groupBy("a", "b").agg(F.bool_or("more").alias("more"))
 
 
-def _classes(sets: DataFrame) -> DataFrame:
+def _classes(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``node, component`` for every set that is linked with another."""
-    keys = _rarest(sets)
-    hubs = keys.groupBy("key").agg(F.min("same").alias("hub"), F.max("same").alias("last")).where("hub <> last").select("key", "hub")
-    shared = stored(keys.join(hubs, "key").distinct(), "shared")
+    shared = stored(_shared(sets), "shared")
     one_set = stored(sets.where("same is not null").select("same", "size", "bits").dropDuplicates(["same"]), "signatures")
     pairs = shared.where("hub <> same").select(F.col("hub").alias("a"), F.col("same").alias("b")).distinct()
-    links = stored(_similar(stored(_may_be_similar(pairs, one_set), "pairs"), sets), "similar")
-    most, more = FIRST_PAIRS, True
+    links = _similar(stored(_may_be_similar(pairs, one_set), "pairs"), docs, sets)
+    classes, most, more = components(links), FIRST_PAIRS, True
     while more:
-        classes = components(links)
         tried = stored(_candidates(_tiles(shared.select("key", "same"), classes, one_set), most), "pairs")
-        new = stored(_similar(tried.select("a", "b"), sets), "similar")
-        more = not tried.where("more").isEmpty()
-        links, most = links.unionAll(new), most * 16
-    return components(links)
+        new = _similar(tried.select("a", "b"), docs, sets)
+        more, most = not tried.where("more").isEmpty(), most * 16
+        if not new.isEmpty():
+            links = links.unionAll(new)
+            classes = components(links)
+    return classes
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -251,7 +282,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = _sets(docs)
     rows = sets.select("doc_id", "size", "same")
     first = rows.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"))
-    first = first.join(_classes(sets).withColumnRenamed("node", "same"), "same", "left").withColumn("component", F.coalesce("component", "same"))
+    first = first.join(_classes(docs, sets).withColumnRenamed("node", "same"), "same", "left").withColumn("component", F.coalesce("component", "same"))
     named = first.groupBy("component").agg(F.min("first").alias("component_id"))
     of = first.join(named, "component").select("same", "component_id")
     return rows.join(of, "same", "left").select("doc_id", "size", F.when(F.col("same").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))

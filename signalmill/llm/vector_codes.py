@@ -74,6 +74,18 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``_POINTS_AT_ONCE``, but for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _POINTS_AT_ONCE:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _assigned(column: pa.Array, searches: list[Orchard]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """First row and part number of some parts, the parts, their nearest entries and squared distances."""
     for start in range(0, len(column), _POINTS_AT_ONCE):
@@ -98,7 +110,7 @@ def fit(vectors: DataFrame, parts: int = PARTS, entries: int = ENTRIES, rounds:
         def add_up(batches: Iterator[pa.RecordBatch], books: np.ndarray = books) -> Iterator[pa.RecordBatch]:
             searches = [Orchard(book) for book in books]
             count, sums = np.zeros(books.shape[:2], np.int64), np.zeros(books.shape)
-            for batch in batches:
+            for batch in _regrouped(batches):
                 for _, number, points, entry, _ in _assigned(batch.column(0), searches):
                     count[number] += np.bincount(entry, minlength=books.shape[1])
                     np.add.at(sums[number], entry, points)
@@ -121,7 +133,7 @@ def encode(vectors: DataFrame, books: np.ndarray) -> DataFrame:
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searches = [Orchard(book) for book in books]
-        for batch in batches:
+        for batch in _regrouped(batches):
             code, error = np.zeros((len(batch), len(books)), np.uint8), np.zeros(len(batch))
             for start, number, points, entry, distance in _assigned(batch.column("vector"), searches):
                 code[start : start + len(points), number] = entry
