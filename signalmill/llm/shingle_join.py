@@ -8,8 +8,8 @@ Every set lists its rarest shingles, so many that similar sets share one of them
 are first compared with just one of them: this joins nearly all copies of one text, however many there
 are. What is left are sets that share a shingle but no class yet. They meet in tiles: a tile holds one
 shingle's sets of about one size, since sets of other sizes cannot be similar, and large tiles are cut
-into pairs of smaller ones. In a tile, signatures of ``BITS`` bits are compared: every differing bit
-stands for a shingle that only one set has, which bounds the overlap from above. Pairs that may still
+into pairs of smaller ones. In a tile, hashed bitmaps are compared: every differing bit stands for a
+shingle that only one set has, which bounds the overlap from above. Pairs that may still
 be similar are decided by their sorted shingles.
 
 Of many such pairs the most alike are tried first, since they may join their classes and save the
@@ -22,12 +22,13 @@ documents of their own. Shingles are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,10 +39,13 @@ from signalmill.llm.components import components
 SHINGLE_WORDS = 5
 PERCENT = 80
 COUNTERS = 1 << 16
-BITS = 1024
+_SHIFT = np.uint64(65 - COUNTERS.bit_length())
+_BELOW = (np.uint64(1) << _SHIFT) - np.uint64(1)
 #: Sets of one shingle that are compared in one tile, and pairs tried first for each set.
 TILE_SETS = 2048
 FIRST_PAIRS = 8
+#: The largest size of a band by its smallest.
+BAND = 2.5
 _WORD_BYTES = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
 
 
@@ -64,7 +68,7 @@ def _ranks(docs: DataFrame) -> np.ndarray:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for a, b in slices(batch.column(0)):
-                total += np.bincount((shingles(batch.column(0)[a:b])[1] >> np.uint64(48)).astype(np.int64), minlength=COUNTERS)
+                total += np.bincount((shingles(batch.column(0)[a:b])[1] >> _SHIFT).astype(np.int64), minlength=COUNTERS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTERS)), pa.array(total)], ["counter", "n"])
 
     counts = docs.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
@@ -82,7 +86,7 @@ def _ordered(column: pa.Array, ranks: np.ndarray | None = None) -> tuple[np.ndar
     the place of the bits that choose the counter.
     """
     row, hashes = shingles(column)
-    names = hashes if ranks is None else (ranks[hashes >> np.uint64(48)] << np.uint64(48)) | (hashes & np.uint64((1 << 48) - 1))
+    names = hashes if ranks is None else (ranks[hashes >> _SHIFT] << _SHIFT) | (hashes & _BELOW)
     order = np.argsort(names)
     order = order[np.argsort(row[order].astype(np.uint32), kind="stable")]
     row, names = row[order], names[order]
@@ -105,8 +109,10 @@ def _sets(docs: DataFrame) -> DataFrame:
                 names, bounds, same = _ordered(batch.column("text")[a:b], ranks)
                 size = np.diff(bounds)
                 row = np.repeat(np.arange(b - a), size)
-                bits = np.zeros((b - a, BITS), bool)
-                bits[row, (names % np.uint64(BITS)).astype(np.int64)] = True
+                width = 1 << np.maximum(8, np.ceil(np.log2(np.maximum(1, size))).astype(np.int64) + 1)
+                ends = np.cumsum(width)
+                bits = np.zeros(ends[-1], bool)
+                bits[(ends - width)[row] + (names & (width - 1).astype(np.uint64)[row]).astype(np.int64)] = True
                 # Similar sets share one of so many of their rarest shingles.
                 listed = size - -(-PERCENT * size // 100) + 1
                 rarest = names[np.arange(len(names)) - bounds[row] < listed[row]]
@@ -115,7 +121,7 @@ def _sets(docs: DataFrame) -> DataFrame:
                     batch.column("doc_id")[a:b],
                     pa.array(size),
                     same,
-                    pa.array([s.tobytes() for s in np.packbits(bits, axis=1)], pa.binary()),
+                    pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(np.append(0, ends // 8).astype(np.int32)), pa.py_buffer(np.packbits(bits))]),
                     pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(rarest)]),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
@@ -150,17 +156,21 @@ def _joined(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _signatures(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(text_bytes(column)[0].tobytes(), np.uint64).reshape(len(column), -1)
+def _bitmaps(column: pa.Array) -> np.ndarray:
+    """The bitmaps of a column in one width: halves of wider ones are laid over each other."""
+    found = [np.frombuffer(bits.as_buffer(), np.uint64) for bits in column]
+    width = min(map(len, found))
+    return np.stack([bits if len(bits) == width else np.bitwise_or.reduce(bits.reshape(-1, width)) for bits in found])
 
 
 def _may_be_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs that their signatures do not rule out."""
+    """The pairs that their bitmaps do not rule out."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
-            differ = np.bitwise_count(_signatures(batch.column("bits_a")) ^ _signatures(batch.column("bits_b"))).sum(1, dtype=np.int64)
+            both = zip(batch.column("bits_a"), batch.column("bits_b"))
+            differ = np.array([np.bitwise_count(np.bitwise_xor(*_bitmaps(pair))).sum(dtype=np.int64) for pair in both], np.int64)
             yield batch.select(["a", "b"]).filter(pa.array((total - differ) // 2 >= _least_overlap(total)))
 
     return _joined(pairs, sets, "size", "bits").mapInArrow(compare, "a long, b long")
@@ -197,44 +207,52 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
 def _tiles(shared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """Sets that share a shingle with a set of another class, dealt into tiles.
 
-    Similar sets lie in one size band or in neighbouring ones. A tile has the sets of one band, and
-    for comparison those of the band below. A shingle with many sets has a tile for each pair of parts.
+    A tile has the sets of one size band, and as guests the largest ones of the band below. A shingle
+    with many sets has a tile for each pair of parts.
     """
     placed = shared.join(classes.withColumnRenamed("node", "same"), "same", "left").withColumn("component", F.coalesce("component", "same"))
     mixed = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("one"), F.max("component").alias("other"))
     mixed = mixed.where("one <> other and n > 2").select("key", F.ceil(F.col("n") / TILE_SETS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("same"), F.col("parts")).cast("int")
-    band = F.floor(F.log("size") / F.log(F.lit(101 / PERCENT))).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("facing")
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(BAND)).cast("int")
+
     return (
         placed.join(mixed, "key")
         .join(sets.select("same", "size", "bits"), "same")
-        .select("key", "same", "component", "size", "bits", part.alias("part"), band.alias("band"), every)
+        .select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("facing"))
         .withColumn("low", F.least("part", "facing"))
         .withColumn("high", F.greatest("part", "facing"))
-        .withColumn("tile_band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
-        .drop("facing")
+        .withColumn("band", F.explode(F.array_distinct(F.array(band(F.col("size")), band(F.col("size") * 101 / PERCENT)))))
+        .withColumn("guest", F.col("band") > band(F.col("size")))
+        .select(*_TILE, "same", "component", "size", "bits", "part", "guest")
     )
 
 
-_TILE = ["key", "tile_band", "low", "high"]
+_TILE = ["key", "band", "low", "high"]
 
 
-def _untried_pairs(tile: pa.Table, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _untried_pairs(tile: pa.Table, most: int) -> Iterator[pa.RecordBatch]:
     """Pairs of one tile that may be similar, up to ``most`` for each set, and whether the set has more."""
-    same, component, size, part, band = (tile.column(c).to_numpy() for c in ("same", "component", "size", "part", "band"))
-    bits = _signatures(tile.column("bits").combine_chunks())
-    inner, apart = band == tile.column("tile_band")[0].as_py(), tile.column("low")[0] != tile.column("high")[0]
-    out = []
-    for x in np.flatnonzero(inner):
-        other = (component != component[x]) & (~inner | (same > same[x]))
-        other = np.flatnonzero(other & (part != part[x]) if apart else other)
-        differ = np.bitwise_count(bits[other] ^ bits[x]).sum(1, dtype=np.int64)
-        total = size[other] + size[x]
-        near = (total - differ) // 2 >= _least_overlap(total)
-        other = other[near][np.argsort(differ[near] / total[near], kind="stable")]
-        out.append((np.full(min(len(other), most), same[x]), same[other[:most]], np.full(min(len(other), most), len(other) > most)))
-    return tuple(map(np.concatenate, zip(*out))) if out else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))
+    same, component, size, part = (tile.column(c).to_numpy() for c in ("same", "component", "size", "part"))
+    guest, apart = tile.column("guest").to_numpy(), tile.column("low")[0] != tile.column("high")[0]
+    bitmaps = _bitmaps(tile.column("bits").combine_chunks())
+    step = 1 + (1 << 20) // bitmaps.size
+    for start in range(0, len(same), step):
+        x = np.arange(start, min(start + step, len(same)))[:, None]
+        total = size[x] + size
+        differ = np.bitwise_count(bitmaps[x] ^ bitmaps).sum(2, dtype=np.int64)
+        near = (np.minimum((total - differ) // 2, np.minimum(size[x], size)) >= _least_overlap(total)) & (component[x] != component)
+        near &= (same[x] < same) & ~(guest[x] & guest) & ((part[x] != part) | ~np.bool_(apart))
+        one, two = np.nonzero(near)
+        order = np.lexsort((differ[one, two] / total[one, two], one))
+        one, two = one[order], two[order]
+        count = np.bincount(one, minlength=len(x))
+        place = np.arange(len(one)) - (np.cumsum(count) - count)[one]
+        first = place < most
+        columns = [same[start + one[first]], same[two[first]], (count > most)[one[first]]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "more"])
 
 
 def _candidates(tiles: DataFrame, most: int) -> DataFrame:
@@ -251,8 +269,7 @@ def _candidates(tiles: DataFrame, most: int) -> DataFrame:
             names = np.column_stack([rows.column(c).to_numpy() for c in _TILE])
             edges = np.append(np.flatnonzero((np.diff(names, axis=0) != 0).any(1)) + 1, len(rows) if batch is None else [])
             for start, end in pairwise(np.append(0, edges).astype(int).tolist()):
-                columns = _untried_pairs(rows.slice(start, end - start), most)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "more"])
+                yield from _untried_pairs(rows.slice(start, end - start), most)
             held = rows.slice(int(edges[-1]) if len(edges) else 0).to_batches()
 
     sorted_tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
