@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from signalmill.llm.batches import stored
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node, component`` for every node of ``links`` (columns ``a`` and ``b``).
+    """``node, component`` for every node of ``links`` (columns ``a`` and ``b``) that is linked with another.
 
-    A component is named by its smallest node. In every round each node hangs its neighbours
-    and itself on the smallest of them, so that chains shorten and stars form; the rounds end
-    when no link changes. Only the number of changed links reaches the driver, and each round
-    starts from a written table.
+    A component is named by its smallest node. In every round each node hangs its neighbours and
+    itself on the smallest of them, first those that are larger, then those that are smaller, so that
+    chains shorten and stars form. The rounds end when no link changes, which shows in the number and
+    a checksum of the links. Each round starts from a written table, and only these two numbers
+    reach the driver. No node's links are gathered: minima are aggregated and joined back.
     """
-    links = stored(
-        links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node <> root").distinct(),
-        "links",
-    )
+
+    def written(links: DataFrame) -> tuple[DataFrame, dict]:
+        seen = Observation()
+        marked = links.distinct().observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node", "root")).alias("sum"))
+        return stored(marked, "links"), seen.get
+
+    links, before = written(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node <> root"))
     while True:
         both = links.unionAll(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
         smallest = both.groupBy("node").agg(F.min("root").alias("least")).select("node", F.least("node", "least").alias("least"))
-        # Larger neighbours move to the smallest one; then each node keeps one link to its smallest root.
         moved = (
             links.select(F.col("node").alias("far"), F.col("root").alias("node"))
             .join(smallest, "node")
@@ -32,16 +35,10 @@ def components(links: DataFrame) -> DataFrame:
             .where("node <> root")
             .distinct()
         )
-        kept = moved.groupBy("node").agg(F.min("root").alias("first"), F.collect_set("root").alias("roots"))
-        after = stored(
-            kept.select("node", F.col("first").alias("root"))
-            .unionAll(kept.select(F.explode("roots").alias("node"), F.col("first").alias("root")).where("node <> root"))
-            .distinct(),
-            "links",
-        )
-        if after.count() == links.count() and after.exceptAll(links).isEmpty():
-            roots = after.select(F.col("root").alias("node")).distinct()
-            return after.select("node", F.col("root").alias("component")).unionAll(
-                roots.select("node", F.col("node").alias("component"))
-            )
-        links = after
+        first = moved.groupBy("node").agg(F.min("root").alias("first"))
+        turned = moved.join(first, "node").where("root <> first").select(F.col("root").alias("node"), F.col("first").alias("root"))
+        links, after = written(turned.unionAll(first.select("node", F.col("first").alias("root"))))
+        if after == before:
+            roots = links.select(F.col("root").alias("node")).distinct()
+            return links.select("node", F.col("root").alias("component")).unionAll(roots.select("node", F.col("node").alias("component")))
+        before = after

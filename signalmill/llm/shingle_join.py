@@ -156,20 +156,23 @@ def _joined(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _bitmaps(column: pa.Array) -> np.ndarray:
-    """The bitmaps of a column in one width: halves of wider ones are laid over each other."""
-    found = [np.frombuffer(bits.as_buffer(), np.uint64) for bits in column]
+def _bitmaps(found: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps in one width: halves of wider ones are laid over each other."""
     width = min(map(len, found))
     return np.stack([bits if len(bits) == width else np.bitwise_or.reduce(bits.reshape(-1, width)) for bits in found])
 
 
+def _words(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(bits.as_buffer(), np.uint64) for bits in column]
+
+
 def _may_be_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs that their bitmaps do not rule out."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
-            both = zip(batch.column("bits_a"), batch.column("bits_b"))
+            both = zip(_words(batch.column("bits_a")), _words(batch.column("bits_b")))
             differ = np.array([np.bitwise_count(np.bitwise_xor(*_bitmaps(pair))).sum(dtype=np.int64) for pair in both], np.int64)
             yield batch.select(["a", "b"]).filter(pa.array((total - differ) // 2 >= _least_overlap(total)))
 
@@ -233,44 +236,49 @@ def _tiles(shared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
 _TILE = ["key", "band", "low", "high"]
 
 
-def _untried_pairs(tile: pa.Table, most: int) -> Iterator[pa.RecordBatch]:
+def _untried_pairs(same, component, size, guest, part, bits: list[np.ndarray], apart: bool, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs of one tile that may be similar, up to ``most`` for each set, and whether the set has more."""
-    same, component, size, part = (tile.column(c).to_numpy() for c in ("same", "component", "size", "part"))
-    guest, apart = tile.column("guest").to_numpy(), tile.column("low")[0] != tile.column("high")[0]
-    bitmaps = _bitmaps(tile.column("bits").combine_chunks())
+    if (component == component[0]).all() or guest.all():
+        return
+    bitmaps = _bitmaps(bits)
     step = 1 + (1 << 20) // bitmaps.size
     for start in range(0, len(same), step):
         x = np.arange(start, min(start + step, len(same)))[:, None]
         total = size[x] + size
         differ = np.bitwise_count(bitmaps[x] ^ bitmaps).sum(2, dtype=np.int64)
         near = (np.minimum((total - differ) // 2, np.minimum(size[x], size)) >= _least_overlap(total)) & (component[x] != component)
-        near &= (same[x] < same) & ~(guest[x] & guest) & ((part[x] != part) | ~np.bool_(apart))
+        near &= (same[x] < same) & ~(guest[x] & guest)
+        if apart:
+            near &= part[x] != part
         one, two = np.nonzero(near)
-        order = np.lexsort((differ[one, two] / total[one, two], one))
-        one, two = one[order], two[order]
-        count = np.bincount(one, minlength=len(x))
-        place = np.arange(len(one)) - (np.cumsum(count) - count)[one]
-        first = place < most
-        columns = [same[start + one[first]], same[two[first]], (count > most)[one[first]]]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "more"])
+        if len(one):
+            order = np.lexsort((differ[one, two] / total[one, two], one))
+            one, two = one[order], two[order]
+            count = np.bincount(one, minlength=len(x))
+            first = np.arange(len(one)) - (np.cumsum(count) - count)[one] < most
+            yield same[start + one[first]], same[two[first]], (count > most)[one[first]]
 
 
 def _candidates(tiles: DataFrame, most: int) -> DataFrame:
     """``a, b, more``: pairs of different classes to try next."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held: list[pa.RecordBatch] = []
         for batch in chain(batches, [None]):
-            if batch is not None and len(batch) == 0:
+            held += [] if batch is None else [batch]
+            if not sum(map(len, held)):
                 continue
-            rows = pa.Table.from_batches([*held, *([batch] if batch is not None else [])]) if held or batch is not None else None
-            if rows is None:
-                return
+            rows = pa.Table.from_batches(held)
             names = np.column_stack([rows.column(c).to_numpy() for c in _TILE])
-            edges = np.append(np.flatnonzero((np.diff(names, axis=0) != 0).any(1)) + 1, len(rows) if batch is None else [])
-            for start, end in pairwise(np.append(0, edges).astype(int).tolist()):
-                yield from _untried_pairs(rows.slice(start, end - start), most)
-            held = rows.slice(int(edges[-1]) if len(edges) else 0).to_batches()
+            edges = np.flatnonzero((np.diff(names, axis=0) != 0).any(1)) + 1
+            # The last tile can go on in the next batch.
+            edges = np.concatenate([[0], edges, [len(rows)] if batch is None else []]).astype(int).tolist()
+            columns = [rows.column(c).to_numpy() for c in ("same", "component", "size", "guest", "part")]
+            bits, found = _words(rows.column("bits")), [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
+            for a, b in pairwise(edges):
+                found += _untried_pairs(*(c[a:b] for c in columns), bits[a:b], names[a, 2] != names[a, 3], most)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b", "more"])
+            held = rows.slice(edges[-1]).to_batches()
 
     sorted_tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
     return sorted_tiles.mapInArrow(compare, "a long, b long, more boolean").groupBy("a", "b").agg(F.bool_or("more").alias("more"))
@@ -281,15 +289,13 @@ def _classes(docs: DataFrame, sets: DataFrame) -> DataFrame:
     shared = stored(_shared(sets), "shared")
     one_set = stored(sets.where("same is not null").select("same", "size", "bits").dropDuplicates(["same"]), "signatures")
     pairs = shared.where("hub <> same").select(F.col("hub").alias("a"), F.col("same").alias("b")).distinct()
-    links = _similar(stored(_may_be_similar(pairs, one_set), "pairs"), docs, sets)
-    classes, most, more = components(links), FIRST_PAIRS, True
+    classes, most, more = components(_similar(stored(_may_be_similar(pairs, one_set), "pairs"), docs, sets)), FIRST_PAIRS, True
     while more:
         tried = stored(_candidates(_tiles(shared.select("key", "same"), classes, one_set), most), "pairs")
         new = _similar(tried.select("a", "b"), docs, sets)
         more, most = not tried.where("more").isEmpty(), most * 16
         if not new.isEmpty():
-            links = links.unionAll(new)
-            classes = components(links)
+            classes = components(classes.toDF("a", "b").unionAll(new))
     return classes
 
 

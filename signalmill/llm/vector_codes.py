@@ -101,7 +101,7 @@ def fit(vectors: DataFrame, parts: int = PARTS, entries: int = ENTRIES, rounds:
     """
     prepare_workers(vectors.sparkSession)
     first = vectors.select("vec_id", "vector").orderBy(F.col("vec_id").asc_nulls_last(), "vector").limit(entries).collect()
-    start = np.array([r.vector for r in first]).reshape(len(first), -1)
+    start = np.array([r.vector for r in first]).reshape(len(first), -1 if first else parts)
     books = np.stack(np.split(start, parts, axis=1))
     names = [f"sum{k}" for k in range(books.shape[2])]
     schema = ", ".join(["part int", "entry int", "n long", *(f"{name} double" for name in names)])
