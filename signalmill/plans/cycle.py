@@ -15,6 +15,8 @@ successful run would.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from signalmill.operators import merge as M
 from signalmill.operators import posts as P
 from signalmill.operators import profiles as PR
 from signalmill.operators import signals as S
-from signalmill.schemas import FEED_LANDING, POST_FIELDS, STORED_POSTS, STORED_PROFILES
+from signalmill.schemas import CYCLE_POST_COLUMNS, FEED_LANDING, POST_FIELDS, STORED_POSTS, STORED_PROFILES
 from signalmill.sinks.messages import post_messages
 from signalmill.session import use_utc
 from signalmill.sinks.tables import TableStore
@@ -66,8 +68,23 @@ def score_round_profiles(tagged: DataFrame, as_of: DataFrame, lexicon=None) -> D
     return S.with_signals(profiles, F.col("updated_at"), lexicon)
 
 
+# Posts of further feeds are numbered from here on, so that they follow the landed posts of their round.
+_FEED_SEQ = 1 << 40
+
+
+def feed_posts(feeds: Sequence[DataFrame]) -> list[DataFrame]:
+    """The posts of further feeds, numbered behind the landed ones and in the order of ``feeds``.
+
+    A feed has ``cycle_id``, ``position`` (its posts' order in the round) and the shared post columns.
+    """
+    return [
+        feed.select("cycle_id", (F.lit(_FEED_SEQ * number) + F.col("position")).alias("seq"), *CYCLE_POST_COLUMNS)
+        for number, feed in enumerate(feeds, 1)
+    ]
+
+
 def write_round_outputs(store: TableStore, landing: DataFrame, watch_list: DataFrame,
-                        with_quarantine: bool = True):
+                        with_quarantine: bool = True, feeds: Sequence[DataFrame] = ()):
     """Decode, tag and publish the rounds of ``landing``; returns (tagged round posts
     read back from the store, each round's as-of time).
 
@@ -76,29 +93,33 @@ def write_round_outputs(store: TableStore, landing: DataFrame, watch_list: DataF
     time is its round's as-of time, so a repeated run writes the same log.
     """
     decoded = L.compact(L.decode(landing, watch_list, LISTING_LIMIT)).persist(StorageLevel.MEMORY_AND_DISK)
-    tagged = P.enriched_posts(P.all_posts(decoded, HN_TOP_LIMIT), TAGS_PER_POST)
-    as_of = L.round_as_of(landing)
+    posts, fetched = P.all_posts(decoded, HN_TOP_LIMIT), landing.select("cycle_id", "fetched_at")
+    for further in feed_posts(feeds):
+        posts, fetched = posts.unionByName(further), fetched.unionByName(further.select("cycle_id", "fetched_at"))
+    as_of = L.round_as_of(fetched)
+    covers = as_of.select("cycle_id")
     if with_quarantine:
-        store.write_rounds(QUARANTINE, L.payload_rejects(decoded))
-    store.write_rounds(ROUND_POSTS, tagged)
+        store.write_rounds(QUARANTINE, L.payload_rejects(decoded), covers=covers)
+    store.write_rounds(ROUND_POSTS, P.enriched_posts(posts, TAGS_PER_POST), covers=covers)
     decoded.unpersist()
-    rounds = store.read_rounds(ROUND_POSTS, ROUND_POSTS_SCHEMA).join(
-        landing.select("cycle_id").distinct(), "cycle_id", "left_semi"
-    )
+    rounds = store.read_rounds(ROUND_POSTS, ROUND_POSTS_SCHEMA).join(covers, "cycle_id", "left_semi")
     timed = rounds.join(as_of, "cycle_id", "inner")
-    store.write_rounds(MESSAGES, post_messages(timed, F.col("updated_at"), ("cycle_id",)))
+    store.write_rounds(MESSAGES, post_messages(timed, F.col("updated_at"), ("cycle_id",)), covers=covers)
     return rounds, as_of
 
 
 def run_rounds(
     store: TableStore, landing: DataFrame, watch_list: DataFrame, lexicon,
-    initial_posts: DataFrame | None = None, initial_profiles: DataFrame | None = None,
+    initial_posts: DataFrame | None = None, initial_profiles: DataFrame | None = None, feeds: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """Process every round of ``landing`` into ``store``; returns the profile table."""
+    """Process every round of ``landing`` into ``store``; returns the profile table.
+
+    ``feeds`` adds posts of other feeds, in the form of ``feed_posts``, to their rounds.
+    """
     use_utc(store.spark)
     store.create_if_absent(POSTS_TABLE, STORED_POSTS, initial_posts)
     store.create_if_absent(PROFILES_TABLE, STORED_PROFILES, initial_profiles)
-    rounds, as_of = write_round_outputs(store, landing, watch_list)
+    rounds, as_of = write_round_outputs(store, landing, watch_list, feeds=feeds)
 
     posts = M.upsert_posts(store.read(POSTS_TABLE, STORED_POSTS), rounds)
     store.write(POSTS_TABLE, posts)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from signalmill.constants import HN_TOP_LIMIT, KEYWORDS_PER_PROFILE, TAGS_PER_POST
 from signalmill.functions.text import post_text, tokens, is_kept_term, keep_terms, with_term_counts, with_top_terms
+from signalmill.operators import audiences as A
 from signalmill.operators import history as H
 from signalmill.operators import merge as M
 from signalmill.operators import posts as P
@@ -21,7 +22,13 @@ from signalmill.operators import reports as R
 from signalmill.operators import sketches as K
 from signalmill.operators import profiles as PR
 from signalmill.operators import signals as S
-from signalmill.session import shared_dir, use_utc
+from signalmill.plans import cycle as C
+from signalmill.plans import upkeep as U
+from signalmill.schemas import STORED_POSTS, STORED_PROFILES
+from signalmill.session import job_dir, shared_dir, use_utc
+from signalmill.sinks.export import export_posts, export_profiles
+from signalmill.sinks.messages import post_messages as encode_messages
+from signalmill.sinks.tables import TableStore
 from signalmill.sources import landing as L
 from signalmill.sources import message_log as ML
 from signalmill.sources.lexicon import topic_lexicon as _topic_lexicon
@@ -82,8 +89,20 @@ def reddit_posts(spark, data_dir):
     return L.reddit_posts(L.reddit_listing_rows(decoded_landing(spark, data_dir)).drop("payload"))
 
 
-def payload_rejects(spark, data_dir):
-    return L.payload_rejects(decoded_landing(spark, data_dir))
+def _written(spark, job: str, name: str, schema, df: DataFrame, out_dir: str | None) -> DataFrame:
+    """Write ``df`` as the next version of a table and return what the table then holds."""
+    store = TableStore(spark, out_dir or job_dir(spark, job))
+    store.write(name, df.select(*schema.fieldNames()))
+    return store.read(name, schema)
+
+
+def payload_rejects(spark, data_dir, out_dir: str | None = None):
+    """Landing rows that do not decode, written to the quarantine table."""
+    return _written(spark, "payload_rejects", C.QUARANTINE, C.QUARANTINE_SCHEMA, L.payload_rejects(decoded_landing(spark, data_dir)), out_dir)
+
+
+def missing_responses(spark, data_dir):
+    return L.missing_responses(decoded_landing(spark, data_dir), _tables(spark, data_dir).watch_list())
 
 
 def topic_lexicon(spark, data_dir):
@@ -224,6 +243,14 @@ def post_signals(spark, data_dir):
     return S.post_signals(_tables(spark, data_dir).stored_posts(), as_of_literal())
 
 
+def lexicon_suggestions(spark, data_dir):
+    return A.lexicon_suggestions(_tables(spark, data_dir).stored_posts())
+
+
+def subreddit_overlap(spark, data_dir):
+    return A.subreddit_overlap(_tables(spark, data_dir).stored_posts())
+
+
 def tag_counts(spark, data_dir):
     return R.tag_counts(_tables(spark, data_dir).stored_posts())
 
@@ -284,8 +311,7 @@ def topic_affinity(spark, data_dir):
 
 def custom_topic_affinity(spark, data_dir, file_id: int = 2):
     t = _tables(spark, data_dir)
-    from signalmill.plans.cycle import load_lexicon
-    lex = load_lexicon(t.lexicon_files(), file_id)
+    lex = C.load_lexicon(t.lexicon_files(), file_id)
     scored = R.distinct_profiles(t.stored_profiles()).withColumn("__lexicon", lex).select(
         "username", "source", S.topic_scores(F.col("top_keywords"), F.col("__lexicon")).alias("__scores")
     )
@@ -346,8 +372,9 @@ def latest_messages(spark, data_dir):
     return ML.latest_messages(_tables(spark, data_dir).post_log())
 
 
-def rebuild_posts_from_log(spark, data_dir):
-    return M.rebuild_posts_from_log(message_replay(spark, data_dir)).select(*M.POST_COLUMNS)
+def rebuild_posts_from_log(spark, data_dir, out_dir: str | None = None):
+    """The post table that the message log adds up to, written anew."""
+    return _written(spark, "rebuild_posts_from_log", C.POSTS_TABLE, STORED_POSTS, M.rebuild_posts_from_log(message_replay(spark, data_dir)), out_dir)
 
 
 def log_reconcile(spark, data_dir):
@@ -358,24 +385,25 @@ def log_reconcile(spark, data_dir):
 
 # ---- rounds against stored tables ------------------------------------------------
 
-def upsert_posts(spark, data_dir):
-    t = _tables(spark, data_dir)
+def upsert_posts(spark, data_dir, out_dir: str | None = None):
+    """The post table after merging all landed rounds, written as a new version."""
+    stored = _tables(spark, data_dir).stored_posts()
     tagged, _ = tagged_round_posts(spark, data_dir)
-    return M.upsert_posts(t.stored_posts(), tagged)
+    return _written(spark, "upsert_posts", C.POSTS_TABLE, STORED_POSTS, M.upsert_posts(stored, tagged), out_dir)
 
 
-def upsert_profiles(spark, data_dir):
-    t = _tables(spark, data_dir)
-    from signalmill.plans.cycle import score_round_profiles
-    tagged, as_of = tagged_round_posts(spark, data_dir)
-    return M.upsert_profiles(t.stored_profiles(), score_round_profiles(tagged, as_of))
+def upsert_profiles(spark, data_dir, out_dir: str | None = None):
+    """The profile table after merging all rounds' scored profiles, written as a new version."""
+    merged = M.upsert_profiles(_tables(spark, data_dir).stored_profiles(), scored_round_profiles(spark, data_dir))
+    return _written(spark, "upsert_profiles", C.PROFILES_TABLE, STORED_PROFILES, merged, out_dir)
 
 
-def post_messages(spark, data_dir):
-    t = _tables(spark, data_dir)
-    from signalmill.sinks.messages import post_messages as encode
-    tagged = enriched_posts(spark, data_dir).join(L.round_as_of(t.feed_landing()), "cycle_id", "inner")
-    return encode(tagged, F.col("updated_at"))
+def post_messages(spark, data_dir, out_dir: str | None = None):
+    """One message per tagged post and round, written to the message table."""
+    landing = _tables(spark, data_dir).feed_landing()
+    tagged = enriched_posts(spark, data_dir).join(L.round_as_of(landing), "cycle_id", "inner")
+    messages = encode_messages(tagged, F.col("updated_at"), ("cycle_id",))
+    return _written(spark, "post_messages", C.MESSAGES, C.MESSAGES_SCHEMA, messages, out_dir).drop("cycle_id")
 
 
 def profile_merge_audit(spark, data_dir):
@@ -408,49 +436,51 @@ def cycle_metrics(spark, data_dir):
 def batch_cycle(spark, data_dir, lexicon_file_id: int = 1, out_dir: str | None = None):
     """Run the round job over every landed round into a fresh table store; returns
     the final profile table."""
-    from signalmill.plans.cycle import load_lexicon, run_rounds
-    from signalmill.session import job_dir
-    from signalmill.sinks.tables import TableStore
-
     t = _tables(spark, data_dir)
     store = TableStore(spark, out_dir or job_dir(spark, "batch_cycle"))
-    lexicon = load_lexicon(t.lexicon_files(), lexicon_file_id)
-    return run_rounds(store, t.feed_landing(), t.watch_list(), lexicon, t.stored_posts(), t.stored_profiles())
+    lexicon = C.load_lexicon(t.lexicon_files(), lexicon_file_id)
+    return C.run_rounds(store, t.feed_landing(), t.watch_list(), lexicon, t.stored_posts(), t.stored_profiles())
 
 
 def posts_csv(spark, data_dir, out_dir: str | None = None):
-    from signalmill.session import job_dir
-    from signalmill.sinks.export import export_posts
     path = (out_dir or job_dir(spark, "posts_csv")) + "/posts.csv"
     return export_posts(spark, _tables(spark, data_dir).stored_posts(), path)
 
 
 def profiles_csv(spark, data_dir, out_dir: str | None = None):
-    from signalmill.session import job_dir
-    from signalmill.sinks.export import export_profiles
     path = (out_dir or job_dir(spark, "profiles_csv")) + "/profiles.csv"
     return export_profiles(spark, _tables(spark, data_dir).stored_profiles(), path)
 
 
+def _checksum(df: DataFrame) -> tuple:
+    """Number of rows and a checksum of their JSON, whatever their order."""
+    text = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(text).cast("decimal(38,0)"))).first())
+
+
 def table_roundtrip(spark, data_dir, out_dir: str | None = None):
-    """Create both tables if absent, write the stored tables and read them back."""
-    from signalmill.plans.cycle import POSTS_TABLE, PROFILES_TABLE
-    from signalmill.schemas import STORED_POSTS, STORED_PROFILES
-    from signalmill.session import job_dir
-    from signalmill.sinks.tables import TableStore
+    """Create both tables if absent, write the stored tables and read them back.
 
+    Fails if either table does not hold what was written; returns the post table.
+    """
     t = _tables(spark, data_dir)
     store = TableStore(spark, out_dir or job_dir(spark, "table_roundtrip"))
-    store.create_if_absent(POSTS_TABLE, STORED_POSTS)
-    store.create_if_absent(PROFILES_TABLE, STORED_PROFILES)
-    store.create_if_absent(POSTS_TABLE, STORED_POSTS)
-    store.write(POSTS_TABLE, t.stored_posts())
-    store.write(PROFILES_TABLE, t.stored_profiles())
-    return store.read(POSTS_TABLE, STORED_POSTS)
+    tables = [(C.POSTS_TABLE, STORED_POSTS, t.stored_posts()), (C.PROFILES_TABLE, STORED_PROFILES, t.stored_profiles())]
+    for name, schema, rows in tables:
+        store.create_if_absent(name, schema)
+        store.write(name, rows)
+        if _checksum(store.read(name, schema)) != _checksum(rows.select(*schema.fieldNames())):
+            raise RuntimeError(f"{name} does not read back as it was written")
+    return store.read(C.POSTS_TABLE, STORED_POSTS)
+
+
+def erase_account(spark, data_dir, source: str = "hackernews", username: str = "digest_relay", out_dir: str | None = None):
+    """Remove one account from all tables; returns rows removed and kept per table."""
+    store = TableStore(spark, out_dir or job_dir(spark, "erase_account"))
+    return U.erase_account(_tables(spark, data_dir), store, source, username)
 
 
 def scored_round_profiles(spark, data_dir):
     """Every round's author profiles with their signals at the round's as-of time."""
-    from signalmill.plans.cycle import score_round_profiles
     tagged, as_of = tagged_round_posts(spark, data_dir)
-    return score_round_profiles(tagged, as_of)
+    return C.score_round_profiles(tagged, as_of)

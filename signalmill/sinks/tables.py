@@ -73,20 +73,26 @@ class TableStore:
         self.write(name, df.select(*schema.fieldNames()))
         return True
 
-    def write_rounds(self, name: str, df: DataFrame, partition: str = "cycle_id") -> str:
+    def write_rounds(self, name: str, df: DataFrame, partition: str = "cycle_id", covers: DataFrame | None = None) -> str:
         """Write per-round rows of an append-style table (message log, quarantine,
         tagged round posts) as a new version partitioned by ``partition``.
 
         Nothing is overwritten: readers take each round from the newest complete
         version that holds it, so a repeated or retried run supersedes the rounds it
-        rewrites and leaves every other round as it was.
+        rewrites and leaves every other round as it was. ``covers`` names the rounds that
+        the version stands for, also those without a row in it: their earlier rows are gone.
         """
         versions = self._versions(name)
         number = (versions[-1][0] + 1) if versions else 1
+        if covers is not None:
+            covers.select(partition).distinct().write.mode("errorifexists").parquet(self._covered_path(name, number))
         path = f"{self.table_path(name)}/v={number:06d}"
         df.write.mode("errorifexists").partitionBy(partition).parquet(path)
         return path
 
+    def _covered_path(self, name: str, version: int) -> str:
+        return f"{self.table_path(name)}_covered/v={version:06d}"
+
     def read_rounds(self, name: str, schema: StructType, partition: str = "cycle_id") -> DataFrame:
         """Each round's rows from the newest complete version that wrote it."""
         from pyspark.sql import functions as F
@@ -99,7 +105,12 @@ class TableStore:
         paths = [f"{self.table_path(name)}/v={n:06d}" for n in done]
         rows = (self.spark.read.schema(full).option("basePath", self.table_path(name))
                 .parquet(*paths))
-        newest = rows.groupBy(partition).agg(F.max("v").alias("__newest"))
+        written = rows.select(partition, "v")
+        covered = [p for n in done if self._fs.exists(self._Path(p := self._covered_path(name, n)))]
+        if covered:
+            lists = self.spark.read.schema(written.schema).option("basePath", f"{self.table_path(name)}_covered")
+            written = written.unionByName(lists.parquet(*covered))
+        newest = written.groupBy(partition).agg(F.max("v").alias("__newest"))
         return rows.join(newest, partition, "inner").filter(F.col("v") == F.col("__newest")).select(
             *schema.fieldNames()
         )

@@ -66,15 +66,15 @@ def distinct_rows(landing: DataFrame) -> DataFrame:
 def _hn_top_columns() -> tuple[str, str]:
     accepted = (
         f"__v IS NOT NULL AND {_ARRAY} "
-        "AND schema_of_variant(__v) IN ('ARRAY<BIGINT>', 'ARRAY<VOID>') "
-        "AND NOT exists(variant_get(__v, '$', 'array<bigint>'), x -> x IS NULL)"
+        "AND schema_of_variant(__v) IN ('ARRAY<BIGINT>', 'ARRAY<VOID>')"
     )
     reason = (
         "CASE WHEN payload IS NULL THEN 'payload is NULL' "
         "WHEN __v IS NULL THEN 'not valid JSON' "
         f"WHEN NOT ({accepted}) THEN 'not a JSON array of integers' END"
     )
-    ids = f"CASE WHEN {accepted} THEN variant_get(__v, '$', 'array<bigint>') END"
+    # A null element reads as 0, which names no item; its place in the ranking stays taken.
+    ids = f"CASE WHEN {accepted} THEN transform(variant_get(__v, '$', 'array<bigint>'), x -> coalesce(x, 0L)) END"
     return reason, ids
 
 
@@ -288,3 +288,21 @@ def reddit_posts(listing_rows: DataFrame) -> DataFrame:
 def round_as_of(landing: DataFrame) -> DataFrame:
     """Each round's as-of time: the latest ``fetched_at`` among all its landing rows."""
     return landing.groupBy("cycle_id").agg(F.max("fetched_at").alias("updated_at"))
+
+
+def missing_responses(decoded: DataFrame, watch_list: DataFrame, n: int = HN_TOP_LIMIT) -> DataFrame:
+    """Responses that a round should have but lacks: ``cycle_id, kind, target``.
+
+    A round needs an accepted ranking, an accepted item of its own for each of its first ``n`` ranked
+    ids, and an accepted listing of every watched subreddit. Id 0 names no item.
+    """
+    accepted = decoded.where(F.col("reason").isNull())
+    rounds = decoded.select("cycle_id").distinct()
+    watched = watch_list.agg(F.collect_set("subreddit")).scalar()
+    wanted = (
+        rounds.select("cycle_id", F.lit(HN_TOP).alias("kind"), F.lit("").alias("target"))
+        .unionAll(rounds.withColumn("__watched", watched).select("cycle_id", F.lit(REDDIT_LISTING), F.explode("__watched")))
+        .unionAll(hn_top_ids(decoded, n).where("item_id <> 0").select("cycle_id", F.lit(HN_ITEM), F.col("item_id").cast("string")).distinct())
+    )
+    target = F.when(F.col("kind") == HN_ITEM, F.col("item.item_id").cast("string")).when(F.col("kind") == REDDIT_LISTING, F.col("channel")).otherwise("")
+    return wanted.join(accepted.select("cycle_id", "kind", target.alias("target")), ["cycle_id", "kind", "target"], "left_anti")

@@ -72,9 +72,9 @@ def absent_or(obj, key, check):
 
 def decode_top(payload):
     v, err = parse(payload)
-    if err or not isinstance(v, list) or not all(is_int(x) for x in v):
+    if err or not isinstance(v, list) or not all(x is None or is_int(x) for x in v):
         return None
-    return v
+    return [x or 0 for x in v]
 
 
 def decode_item(payload):
