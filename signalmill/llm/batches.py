@@ -64,6 +64,28 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+#: Lists that note the tables written by ``stored``, the innermost last.
+_notes: list[list[str]] = []
+
+
+@contextmanager
+def noted_tables() -> Iterator[list[str]]:
+    """The folders of all tables that ``stored`` writes in here, for ``drop_tables``."""
+    _notes.append(made := [])
+    try:
+        yield made
+    finally:
+        _notes.pop()
+
+
+def drop_tables(spark: SparkSession, made: list[str]) -> None:
+    """Remove tables that ``noted_tables`` noted, once nothing reads them any more."""
+    for folder in made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    made.clear()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the cluster's shared folder and read it back.
 
@@ -71,6 +93,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     every reader sees the same rows.
     """
     path = job_dir(df.sparkSession, name)
+    if _notes:
+        _notes[-1].append(path)
     with shuffles_freed(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -170,14 +194,12 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
-@lru_cache(1)
-def _ascii_kinds() -> np.ndarray:
-    return np.array([_LETTER if b < 0x80 and chr(b).isalnum() else _OUTSIDE for b in range(256)], np.uint8)
+_ASCII_KINDS = bytes(_LETTER if b < 0x80 and chr(b).isalnum() else _OUTSIDE for b in range(256))
 
 
 def _byte_kinds(data: np.ndarray) -> np.ndarray:
     """The kind of every byte of UTF-8 text."""
-    kinds = _ascii_kinds()[data]
+    kinds = np.frombuffer(bytearray(data.tobytes().translate(_ASCII_KINDS)), np.uint8)
     lead = np.flatnonzero(data >= 0xC0)
     if len(lead):
         padded = np.concatenate([data, np.zeros(3, np.uint8)])

@@ -13,6 +13,7 @@ Null and short texts lose nothing. Every row is a text of its own, also where ro
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -172,7 +173,11 @@ def find_repeats(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
 
         def found() -> pa.RecordBatch:
             out: list[tuple] = []
-            for (core, digest, segment, copied), hit in zip(held, _repeats_in([h[2] for h in held], least) if held else []):
+            # Passages of one segment have one anchor, so no two of them are equal: a core's only segment repeats as a whole or not at all.
+            segments = Counter(core for core, *_ in held)
+            mixed = [h for h in held if segments[h[0]] > 1]
+            out += [(core, digest, 0, len(segment)) for core, digest, segment, copied in held if copied and segments[core] == 1]
+            for (core, digest, segment, copied), hit in zip(mixed, _repeats_in([h[2] for h in mixed], least) if mixed else []):
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], hit | copied, [False]])))
                 out += [(core, digest, a, b + least - 1) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
             columns = zip(*out) if out else [()] * 4

@@ -125,6 +125,9 @@ def keep_first_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: i
     rows = numbered(docs)
     marked = stored(fingerprints(rows.select(ROW, "doc_id", "text"), words), "fingerprints")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
-    nodes = marked.groupBy("fingerprint").agg(F.min(place).alias("first"))
-    first = _rooted(nodes, most_bits).groupBy("component").agg(F.min("first").alias("first")).select(F.col("first").getField(ROW).alias(ROW))
-    return rows.join(first, ROW, "left_semi").select(*docs.columns)
+    rooted = _rooted(marked.groupBy("fingerprint").agg(F.min(place).alias("first")), most_bits)
+    first = rooted.groupBy("component").agg(F.min("first").getField(ROW).alias("kept"))
+    kept = rooted.join(first, "component").select("fingerprint", "kept")
+    # Fewer rows go than stay, so those that go are the cheaper side of the join with the texts.
+    gone = marked.join(kept, "fingerprint").where(F.col(ROW) != F.col("kept")).select(ROW)
+    return rows.join(gone, ROW, "left_anti").select(*docs.columns)
