@@ -11,6 +11,9 @@ wrap the article. Such an element goes if no block in it is clearly article text
 nothing else ("comments", but not "has-sidebar"), it also goes when at least half of what can be
 the page's article lies outside of such elements.
 
+The stop words are those of four languages. On pages in others no block has enough of them, and then
+length and links decide alone. Linked lines between two article paragraphs, such as sources, stay.
+
 A null or empty page has an empty text.
 """
 
@@ -130,7 +133,7 @@ def blocks_of(page: str) -> list[tuple[str, float, frozenset[tuple[int, bool]]]]
             depth = next((k for k in range(len(inside) - 1, -1, -1) if inside[k][0] == tag), None)
             if depth is not None:
                 leave(depth)
-        elif tag not in VOID_TAGS and not token["rest"].endswith("/"):
+        elif tag not in VOID_TAGS:
             if tag in BLOCK_TAGS:  # an open paragraph ends where the next block begins
                 depth = next((k for k in range(len(inside) - 1, -1, -1) if inside[k][0] in BLOCK_TAGS), None)
                 if depth is not None and inside[depth][0] == "p":
@@ -150,14 +153,20 @@ def blocks_of(page: str) -> list[tuple[str, float, frozenset[tuple[int, bool]]]]
     return blocks
 
 
-def classify(text: str, linked: float) -> bool | None:
+def classify(text: str, linked: float, least: float = LEAST_STOP_WORDS) -> bool | None:
     """First pass: article (true), not article (false), or too short or plain to tell (none)."""
     if linked > MOST_LINKS:
         return False
     if len(text) < LONG_BLOCK:
         return None
     words = _WORD.findall(text.lower())
-    return True if words and sum(w in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words) else None
+    return True if words and sum(w in STOP_WORDS for w in words) >= least * len(words) else None
+
+
+def first_labels(blocks: list[tuple]) -> list[bool | None]:
+    """The first pass over a page. If no block has enough stop words, as in a language without a list, length and links decide."""
+    labels = [classify(text, linked) for text, linked, _ in blocks]
+    return labels if True in labels else [classify(text, linked, 0) for text, linked, _ in blocks]
 
 
 def _without_named_parts(blocks: list[tuple], labels: list[bool | None]) -> list[tuple[str, bool | None]]:
@@ -176,7 +185,10 @@ def _without_named_parts(blocks: list[tuple], labels: list[bool | None]) -> list
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in order, with an empty line between them."""
     found = blocks_of(page or "")
-    blocks = _without_named_parts(found, [classify(text, linked) for text, linked, _ in found])
+    blocks = _without_named_parts(found, first_labels(found))
+    # Linked lines right between two article paragraphs, such as a list of sources, are part of the article.
+    sure = [k for k, (_, label) in enumerate(blocks) if label]
+    blocks = [(text, True if label is False and sure and sure[0] < k < sure[-1] else label) for k, (text, label) in enumerate(blocks)]
     before, last = [], None
     for _, label in blocks:
         last = label if label is not None else last

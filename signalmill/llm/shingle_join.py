@@ -293,7 +293,10 @@ def _classes(docs: DataFrame, sets: DataFrame) -> DataFrame:
     while more:
         tried = stored(_candidates(_tiles(shared.select("key", "same"), classes, one_set), most), "pairs")
         new = _similar(tried.select("a", "b"), docs, sets)
-        more, most = not tried.where("more").isEmpty(), most * 16
+        # Only shingles of sets with pairs left over take part in the next round.
+        cut = shared.join(tried.where("more").select(F.col("a").alias("same")).distinct(), "same", "left_semi").select("key").distinct()
+        shared = stored(shared.join(cut, "key", "left_semi"), "shared")
+        more, most = not shared.isEmpty(), most * 16
         if not new.isEmpty():
             classes = components(classes.toDF("a", "b").unionAll(new))
     return classes

@@ -31,6 +31,22 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("first, second", [
+    ("Старый забор давно покосился, и собака, которая жила за ним, ни разу не перепрыгнула через него за всю свою долгую жизнь.", "Теперь забор починили."),
+    ("Stary płot dawno się przechylił, a pies, który mieszkał za nim, nigdy przez całe swoje długie życie go nie przeskoczył.", "Teraz płot jest naprawiony."),
+    ("古い柵はずっと前に傾いていて、その後ろに住んでいた犬は長い一生の間に一度もそれを飛び越えたことがなかった。" * 2, "今では柵は直されています。"),
+    ("旧篱笆早就歪了，住在后面的那条狗在它漫长而安静的一生中从来没有跳过去，邻居们也都习惯了它每天早上在门口晒太阳的样子。" * 2, "现在篱笆已经修好了。"),
+])
+def test_languages_without_a_list_of_stop_words(first, second):
+    menu = "<div><a href=/news/>News</a> <a href=/about/>About us</a></div>"
+    assert html_text.main_text(f"{menu}<article><p>{first}</p><p>{second}</p></article>") == f"{first}\n\n{second}"
+
+
+def test_linked_sources_inside_an_article_stay():
+    page = f"<ul><li><a href=/a/>Menu entry</a></ul><p>{PARAGRAPH}</p><ul><li><a href=x>The first source</a><li><a href=y>The second</a></ul><p>{PARAGRAPH}</p>"
+    assert html_text.main_text(page) == "\n\n".join([PARAGRAPH, "The first source", "The second", PARAGRAPH])
+
+
 def test_every_page_has_a_row(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, "u", None), (2, None, "<p>a</p>")], "page_id long, url string, html string")
     assert sorted(tuple(r)[2:] for r in html_text.extract_text(pages).collect()) == [("", 0), ("", 0), ("a", 1)]
