@@ -53,9 +53,9 @@ def test_round_stream_equals_batch_across_restart(spark, scratch_dir, scale):
                                   t.stored_posts(), t.stored_profiles(), max_files_per_trigger=1)
         q.awaitTermination()
 
-    streamed = store.read(C.PROFILES_TABLE, STORED_PROFILES)
+    streamed = ST.stream_profiles(store).read()
     assert rows_of(streamed) == rows_of(batch)
-    assert rows_of(store.read(C.POSTS_TABLE, STORED_POSTS)) == rows_of(batch_store.read(C.POSTS_TABLE, STORED_POSTS))
+    assert rows_of(ST.stream_posts(store).read()) == rows_of(batch_store.read(C.POSTS_TABLE, STORED_POSTS))
     msgs = lambda s: rows_of(s.read_rounds(C.MESSAGES, C.MESSAGES_SCHEMA).select("key", "value").distinct())
     assert msgs(store) == msgs(batch_store)
     rej = lambda s: rows_of(s.read_rounds(C.QUARANTINE, C.QUARANTINE_SCHEMA))
@@ -71,7 +71,7 @@ def test_log_stream_equals_rebuild(spark, scratch_dir):
     _split(os.path.join(data_dir, "post_log.parquet"), source, 3)
     store = TableStore(spark, os.path.join(scratch_dir, "store"))
     ST.start_log_stream(spark, source, store, max_files_per_trigger=1).awaitTermination()
-    got = store.read(ST.LOG_POSTS, ST._LOG_POSTS_SCHEMA).select(*POST_COLUMNS)
+    got = ST.log_posts(store).read().select(*POST_COLUMNS)
     assert rows_of(got) == rows_of(Q.rebuild_posts_from_log(spark, data_dir))
 
 
@@ -136,3 +136,24 @@ def test_table_roundtrip(spark, scratch_dir):
     assert rows_of(store.read(C.PROFILES_TABLE, STORED_PROFILES)) == rows_of(TableFolder(spark, data_dir).stored_profiles())
     # Creating tables that exist is not an error and changes nothing.
     assert store.create_if_absent(C.POSTS_TABLE, STORED_POSTS) is False
+
+
+def test_a_batch_writes_only_the_buckets_it_touches(spark, scratch_dir):
+    # Landing rows made up for this test.
+    landed = [(1, "hn_top", "[5]"), (1, "hn_item", '{"id":5,"by":"ann","title":"rust"}'), (2, "hn_top", "[6]"), (2, "hn_item", '{"id":6,"by":"bob"}')]
+    rows = spark.createDataFrame(landed, "cycle_id long, kind string, payload string")
+    rows = rows.select("cycle_id", "kind", F.lit(None).cast("string").alias("channel"), F.lit("2026-01-01").cast("timestamp").alias("fetched_at"), "payload")
+    store, watch = TableStore(spark, scratch_dir), spark.createDataFrame([], "position long, subreddit string")
+    for table in (ST.stream_posts(store), ST.stream_profiles(store)):
+        ST.BucketedTable(store, ST.INITIAL + table.name, table.schema, table.keys).create_if_absent(None)
+        table.create_if_absent(None)
+    handle = ST.RoundStream(store, watch, None)
+    handle(rows.where("cycle_id = 1"), 0)
+    handle(rows.where("cycle_id = 2"), 1)
+    assert [r.id for r in ST.stream_posts(store).read().orderBy("id").collect()] == ["hn_5", "hn_6"]
+    written = glob.glob(store.latest_path(ST.STREAM_POSTS) + "/bucket=*")
+    assert len(written) == 1
+    # A later, empty ranking takes the post and its author out again.
+    handle(rows.limit(1).withColumn("payload", F.lit("[]")).withColumn("fetched_at", F.lit("2026-01-02").cast("timestamp")), 2)
+    assert [r.id for r in ST.stream_posts(store).read().collect()] == ["hn_6"]
+    assert [r.username for r in ST.stream_profiles(store).read().collect()] == ["bob"]
