@@ -41,9 +41,9 @@ PERCENT = 80
 COUNTERS = 1 << 16
 _SHIFT = np.uint64(65 - COUNTERS.bit_length())
 _BELOW = (np.uint64(1) << _SHIFT) - np.uint64(1)
-#: Sets of one shingle that are compared in one tile, and pairs tried first for each set.
+#: Sets of one shingle that are compared in one tile, and pairs tried first for each two classes.
 TILE_SETS = 2048
-FIRST_PAIRS = 8
+FIRST_PAIRS = 1
 #: The largest size of a band by its smallest.
 BAND = 2.5
 _WORD_BYTES = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
@@ -237,7 +237,7 @@ _TILE = ["key", "band", "low", "high"]
 
 
 def _untried_pairs(same, component, size, guest, part, bits: list[np.ndarray], apart: bool, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Pairs of one tile that may be similar, up to ``most`` for each set, and whether the set has more."""
+    """Pairs of one tile that may be similar, up to ``most`` for each two classes, and whether these have more."""
     if (component == component[0]).all() or guest.all():
         return
     bitmaps = _bitmaps(bits)
@@ -252,11 +252,14 @@ def _untried_pairs(same, component, size, guest, part, bits: list[np.ndarray], a
             near &= part[x] != part
         one, two = np.nonzero(near)
         if len(one):
-            order = np.lexsort((differ[one, two] / total[one, two], one))
+            first, second = component[start + one], component[two]
+            low, high = np.minimum(first, second), np.maximum(first, second)
+            order = np.lexsort((differ[one, two] / total[one, two], high, low))
             one, two = one[order], two[order]
-            count = np.bincount(one, minlength=len(x))
-            first = np.arange(len(one)) - (np.cumsum(count) - count)[one] < most
-            yield same[start + one[first]], same[two[first]], (count > most)[one[first]]
+            edges = np.flatnonzero((np.diff(low[order], prepend=~low[order[0]]) != 0) | (np.diff(high[order], prepend=0) != 0))
+            count = np.diff(np.append(edges, len(one)))
+            best = np.arange(len(one)) - np.repeat(edges, count) < most
+            yield same[start + one[best]], same[two[best]], np.repeat(count > most, count)[best]
 
 
 def _candidates(tiles: DataFrame, most: int) -> DataFrame:
@@ -293,7 +296,7 @@ def _classes(docs: DataFrame, sets: DataFrame) -> DataFrame:
     while more:
         tried = stored(_candidates(_tiles(shared.select("key", "same"), classes, one_set), most), "pairs")
         new = _similar(tried.select("a", "b"), docs, sets)
-        # Only shingles of sets with pairs left over take part in the next round.
+        # Only shingles of classes with pairs left over take part in the next round.
         cut = shared.join(tried.where("more").select(F.col("a").alias("same")).distinct(), "same", "left_semi").select("key").distinct()
         shared = stored(shared.join(cut, "key", "left_semi"), "shared")
         more, most = not shared.isEmpty(), most * 16
