@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from signalmill.constants import HN_TOP_LIMIT, KEYWORDS_PER_PROFILE, TAGS_PER_POST
 from signalmill.functions.text import post_text, tokens, is_kept_term, keep_terms, with_term_counts, with_top_terms
 from signalmill.operators import audiences as A
+from signalmill.operators import forecast as FC
 from signalmill.operators import history as H
 from signalmill.operators import merge as M
 from signalmill.operators import posts as P
@@ -24,7 +25,7 @@ from signalmill.operators import profiles as PR
 from signalmill.operators import signals as S
 from signalmill.plans import cycle as C
 from signalmill.plans import upkeep as U
-from signalmill.schemas import STORED_POSTS, STORED_PROFILES
+from signalmill.schemas import FEED_LANDING, STORED_POSTS, STORED_PROFILES
 from signalmill.session import job_dir, shared_dir, use_utc
 from signalmill.sinks.export import export_posts, export_profiles
 from signalmill.sinks.messages import post_messages as encode_messages
@@ -346,6 +347,10 @@ def signal_drift(spark, data_dir):
     return S.signal_drift(_profiles(spark, data_dir), as_of_literal())
 
 
+def audience_clusters(spark, data_dir):
+    return A.audience_clusters(_tables(spark, data_dir).stored_profiles())
+
+
 def top_ai_users(spark, data_dir):
     return R.top_ai_users(_tables(spark, data_dir).stored_profiles(), 0.2, 15)
 
@@ -416,6 +421,11 @@ def post_score_history(spark, data_dir):
     return H.post_score_history(all_posts(spark, data_dir))
 
 
+def engagement_forecast(spark, data_dir):
+    """Engagement to expect in the latest round, beside what it then was."""
+    return FC.engagement_forecast(cut_lineage(FC.growth_steps(all_posts(spark, data_dir))))
+
+
 def edited_posts(spark, data_dir):
     return H.edited_posts(_tables(spark, data_dir).stored_posts(), all_posts(spark, data_dir))
 
@@ -480,6 +490,16 @@ def erase_account(spark, data_dir, source: str = "hackernews", username: str = "
     return U.erase_account(_tables(spark, data_dir), store, source, username)
 
 
+def withdraw_round(spark, data_dir, cycle_id: int = 2, lexicon_file_id: int = 1, out_dir: str | None = None):
+    """Run the round job, then take one round back; returns the profile table afterwards."""
+    t, out_dir = _tables(spark, data_dir), out_dir or job_dir(spark, "withdraw_round")
+    store = TableStore(spark, out_dir)
+    if not store.exists(C.PROFILES_TABLE):
+        batch_cycle(spark, data_dir, lexicon_file_id, out_dir)
+    store.create_if_absent(U.LANDING_TABLE, FEED_LANDING, t.feed_landing())
+    return U.withdraw_round(store, C.load_lexicon(t.lexicon_files(), lexicon_file_id), cycle_id)
+
+
 def scored_round_profiles(spark, data_dir):
     """Every round's author profiles with their signals at the round's as-of time."""
     tagged, as_of = tagged_round_posts(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Jobs that keep the tables in order: erasing an account, and scoring profiles by a changed lexicon."""
+"""Jobs that keep the tables in order: erasing an account, withdrawing a round, and scoring profiles by a changed lexicon."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.constants import DERIVED_SIGNALS
+from signalmill.operators import merge as M
 from signalmill.operators import signals as S
+from signalmill.operators.posts import attributable_posts
 from signalmill.operators.reports import distinct_profiles
+from signalmill.plans import cycle as C
 from signalmill.plans.cycle import PROFILES_TABLE
 from signalmill.schemas import FEED_LANDING, POST_LOG, PROFILE_COLUMNS, STORED_POSTS, STORED_PROFILES
 from signalmill.sinks.export import export_profiles
@@ -63,6 +66,41 @@ def _is_account(source: str, username: str) -> Column:
     return (F.col("source") == source) & (F.col("username") == username)
 
 
+LANDING_TABLE, WITHDRAWN = "feed_landing", "withdrawn_landing"
+
+
+def withdraw_round(store: TableStore, lexicon, cycle_id: int) -> DataFrame:
+    """Take back a round that ``run_rounds`` merged into ``store``; returns the profile table without it.
+
+    Only posts and authors that the round held are merged anew, from the tables as they were created and
+    the other rounds. The round's rows move from the store's landing table to the withdrawn rows; its
+    messages stay. The round's own posts go last, so a run that fails before can be repeated.
+    """
+    ours = F.col("cycle_id") == cycle_id
+    rounds = store.read_rounds(C.ROUND_POSTS, C.ROUND_POSTS_SCHEMA)
+    gone, others = rounds.where(ours), rounds.where(~ours)
+
+    ids = gone.select("id").distinct()
+    before, now = store.read_first(C.POSTS_TABLE, STORED_POSTS), store.read(C.POSTS_TABLE, STORED_POSTS)
+    merged = M.upsert_posts(before.join(ids, "id", "left_semi"), others.join(ids, "id", "left_semi"))
+    store.write(C.POSTS_TABLE, now.join(ids, "id", "left_anti").select(*STORED_POSTS.fieldNames()).unionByName(merged))
+
+    keys = ["username", "source"]
+    authors = attributable_posts(gone).select(F.col("author").alias("username"), "source").distinct()
+    theirs = others.join(authors.withColumnRenamed("username", "author"), ["author", "source"], "left_semi")
+    # A message's send time is its round's as-of time.
+    as_of = store.read_rounds(C.MESSAGES, C.MESSAGES_SCHEMA).groupBy("cycle_id").agg(F.max("timestamp").alias("updated_at"))
+    before, now = store.read_first(PROFILES_TABLE, STORED_PROFILES), store.read(PROFILES_TABLE, STORED_PROFILES)
+    merged = M.upsert_profiles(before.join(authors, keys, "left_semi"), C.score_round_profiles(theirs, as_of, lexicon))
+    store.write(PROFILES_TABLE, now.join(authors, keys, "left_anti").select(*PROFILE_COLUMNS).unionByName(merged))
+
+    landing = store.read(LANDING_TABLE, FEED_LANDING)
+    store.write_rounds(WITHDRAWN, landing.where(ours))
+    store.write(LANDING_TABLE, landing.where(~ours))
+    store.write_rounds(C.ROUND_POSTS, rounds.limit(0), covers=store.spark.range(1).select(F.lit(cycle_id).cast("bigint").alias("cycle_id")))
+    return store.read(PROFILES_TABLE, STORED_PROFILES)
+
+
 def rescore_profiles(spark: SparkSession, profiles: DataFrame, keyword_path: str, as_of: Column, store: TableStore) -> DataFrame:
     """Score every profile by the keyword file at ``keyword_path``, write the profile table, and export it.
 

@@ -47,6 +47,11 @@ class TableStore:
         done = [n for n, ok in self._versions(name) if ok]
         return f"{self.table_path(name)}/v={done[-1]:06d}" if done else None
 
+    def read_first(self, name: str, schema: StructType) -> DataFrame:
+        """The oldest complete version of ``name``: the table as it was created."""
+        first = next(n for n, ok in self._versions(name) if ok)
+        return self.spark.read.schema(schema).parquet(f"{self.table_path(name)}/v={first:06d}")
+
     def read(self, name: str, schema: StructType) -> DataFrame:
         """The newest complete version of ``name``, read with ``schema``."""
         path = self.latest_path(name)
