@@ -1,83 +1,38 @@
 """Finding licence texts and notices in documents.
 
-The whole text, every paragraph and every line are normalised (lower case, letters and digits
-only) and compared to licence templates by the Dice coefficient of their word bigrams. Two sets
-can only reach the threshold if their sizes are close, so a passage meets the templates of fitting
-size alone, through an equality join on the size.
-
-Null and empty texts match nothing. A passage counts for its closest licence only. A document that holds a licence several times gets one row
-with the best match.
+A document is cut into sentences and lines, which are normalised to lower-case words. A passage is one
+of them, or a run of neighbouring ones that a licence template could hold, so a licence is found over
+several lines or paragraphs and inside longer texts. Passages are compared to templates by the Dice
+coefficient of their distinct word pairs. Two sets can only reach the threshold if their sizes are
+close, so a passage is compared only to templates of fitting size.
+
+Null and empty texts match nothing. Of overlapping passages the closest licence counts, and of equally
+close ones the first by name. A document that holds a licence several times gets one row with its
+closest and then first passage. Every row of the input is a document of its own, also where rows share
+a ``doc_id`` or are equal.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalmill.llm.license_texts import TEMPLATES, Template
+
 LEAST_DICE = 0.8
+# So many pieces without the template's words may stand inside a run, such as a list number or a name.
+GAP = 1
 
 
-@dataclass(frozen=True)
-class Template:
-    """A licence text or notice, named by its SPDX identifier."""
-
-    license: str
-    text: str
-
-
-TEMPLATES = (
-    Template("MIT", "Released under the MIT License."),
-    Template("MIT", "Licensed under the MIT License."),
-    Template("MIT", "This project is licensed under the terms of the MIT license."),
-    Template("MIT", (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
-        "permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright "
-        "notice and this permission notice shall be included in all copies or substantial portions of the Software. THE "
-        "SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
-        "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS "
-        "OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
-        "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
-    )),
-    Template("ISC", (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies."
-    )),
-    Template("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    Template("Apache-2.0", (
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
-        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required "
-        "by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" "
-        "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific "
-        "language governing permissions and limitations under the License."
-    )),
-    Template("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    Template("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    Template("GPL-3.0", (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
-    )),
-    Template("MPL-2.0", (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
-        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
-    )),
-    Template("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    Template("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    Template("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-)
-
-
-def normalised(text: Column) -> Column:
-    """Lower-case words with one space between them; line breaks stay.
-
-    Working line by line keeps the cost of long texts in proportion to their length.
-    """
-    lines = F.split(F.lower(text), "\n")
-    return F.array_join(F.transform(lines, lambda line: F.trim(F.array_join(F.split(line, r"[^\p{L}\p{N}]+"), " "))), "\n")
+def once(value: Column, use) -> Column:
+    """``use(value)``, where ``value`` is computed once for all its uses."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def pieces(text: Column) -> Column:
+    """The normalised sentences and lines of a text, without empty ones."""
+    cut = F.split(F.lower(text), r"\n|(?<=[.!?])\s+")
+    return F.filter(F.transform(cut, lambda p: F.trim(F.array_join(F.split(p, r"[^\p{L}\p{N}]+"), " "))), lambda p: p != "")
 
 
 def bigrams(passage: Column) -> Column:
@@ -87,40 +42,72 @@ def bigrams(passage: Column) -> Column:
         first = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
         return F.array_distinct(F.zip_with(first, F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
 
-    # Through an array of one element, the words are split once for all their uses.
-    return F.element_at(F.transform(F.array(F.split(F.trim(passage), "[ \n]+")), pairs), 1)
+    return once(F.split(passage, " "), pairs)
+
+
+def _matches(template: Column, texts: Column, likely: Column, least: float) -> Column:
+    """The passages of a document that are similar to ``template``: ``dice, license, start, stop, passage``.
+
+    Dropping a piece from the end of the most similar run would not raise its coefficient, so at least
+    ``least / 2`` of that piece's word pairs are the template's. Runs start and end with such pieces.
+    """
+    wanted = template["wanted"]
+    own = F.filter(likely, lambda p: F.size(F.array_intersect(p["pairs"], wanted)) >= least / 2 * F.size(p["pairs"]))
 
+    def runs(at: Column) -> Column:
+        starts = F.filter(at, lambda p, i: (i == 0) | (p - F.get(at, i - 1) > GAP + 1))
+        stops = F.filter(at, lambda p, i: (i == F.size(at) - 1) | (F.get(at, i + 1) - p > GAP + 1))
+        whole = F.zip_with(starts, stops, lambda a, b: F.struct(a.alias("start"), b.alias("stop")))
+        return F.array_union(whole, F.transform(at, lambda p: F.struct(p.alias("start"), p.alias("stop"))))
 
-def template_table(docs: DataFrame, templates: tuple[Template, ...], least: float) -> DataFrame:
-    """The templates' bigrams, once for each size of a passage that can be similar enough."""
-    rows = docs.sparkSession.createDataFrame([(t.license, t.text) for t in templates], "license string, template string")
-    sized = rows.withColumn("wanted", bigrams(normalised(F.col("template")))).withColumn("n", F.size("wanted"))
-    low, high = F.ceil(F.col("n") * (least / (2 - least)) - 1e-9), F.floor(F.col("n") * ((2 - least) / least) + 1e-9)
-    return sized.select("license", "wanted", F.explode(F.sequence(low.cast("int"), high.cast("int"))).alias("size"))
+    def compared(run: Column) -> Column:
+        passage = F.array_join(F.slice(texts, run["start"] + 1, run["stop"] - run["start"] + 1), " ")
+
+        def scored(found: Column) -> Column:
+            small, large = F.least(F.size(found), F.size(wanted)), F.greatest(F.size(found), F.size(wanted))
+            fits = 2 * small >= least * (small + large)
+            return F.when(fits, 2 * F.size(F.array_intersect(found, wanted)) / (small + large)).otherwise(0.0)
+
+        return F.struct(
+            once(bigrams(passage), scored).alias("dice"), template["license"].alias("license"),
+            run["start"].alias("start"), run["stop"].alias("stop"), passage.alias("passage"),
+        )
+
+    found = F.transform(once(F.transform(own, lambda p: p["at"]), runs), compared)
+    return F.filter(found, lambda m: m["dice"] >= least)
+
+
+def _closest(found: Column) -> Column:
+    """Of overlapping passages the closest licence's, and of each licence the closest passage."""
+
+    def better(a: Column, b: Column) -> Column:
+        same = a["license"] == b["license"]
+        overlap = (a["start"] <= b["stop"]) & (b["start"] <= a["stop"])
+        first = F.when(same, F.struct(a["start"], a["stop"]) < F.struct(b["start"], b["stop"])).otherwise(a["license"] < b["license"])
+        return (same | overlap) & ((a["dice"] > b["dice"]) | ((a["dice"] == b["dice"]) & first))
+
+    apart = F.filter(found, lambda m: ~F.exists(found, lambda o: (o["license"] != m["license"]) & better(o, m)))
+    return once(apart, lambda kept: F.filter(kept, lambda m: ~F.exists(kept, lambda o: (o["license"] == m["license"]) & better(o, m))))
 
 
 def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES, least: float = LEAST_DICE) -> DataFrame:
-    """``doc_id, license, dice, passage``: the licences that each document of ``docs`` holds."""
-    table = template_table(docs, templates, least)
-    longest = math.floor(max(len(t.text.split()) for t in templates) * 2 * (2 - least) / least)
-    text = normalised(F.col("text"))
-    parts = F.array_distinct(F.concat(F.split("plain", "\n"), F.split("plain", "\n{2,}"), F.array("plain")))
-    fitting = F.filter(parts, lambda p: (F.length(p) > 0) & (F.regexp_count(p, F.lit("[ \n]")) <= longest))
-    passages = (
-        docs.select("doc_id", text.alias("plain"))
-        .select("doc_id", F.explode(fitting).alias("passage"))
-        .select("doc_id", "passage", bigrams(F.col("passage")).alias("found"))
-        .withColumn("size", F.size("found"))
-    )
-    dice = 2 * F.size(F.array_intersect("found", "wanted")) / (F.col("size") + F.size("wanted"))
-    return (
-        passages.join(F.broadcast(table), "size")
-        .select("doc_id", "license", dice.alias("dice"), "passage")
-        .where(F.col("dice") >= least)
-        .groupBy("doc_id", "passage")
-        .agg(F.max(F.struct("dice", "license")).alias("closest"))
-        .select("doc_id", F.trim("passage").alias("passage"), "closest.*")
-        .groupBy("doc_id", "license")
-        .agg(F.max(F.struct("dice", "passage")).alias("best"))
-        .select("doc_id", "license", "best.dice", "best.passage")
-    )
+    """``doc_id, license, dice, passage``: the licences that each document of ``docs`` holds.
+
+    All work stays inside a document's row. Only documents with a piece that could begin a licence are
+    compared to the templates, which are a short list of constants.
+    """
+    rows = docs.sparkSession.createDataFrame([(t.license, t.text) for t in templates], "license string, text string")
+    known = [(r.license, r.wanted) for r in rows.select("license", bigrams(F.array_join(pieces(F.col("text")), " ")).alias("wanted")).collect()]
+    vocabulary = sorted({pair for _, wanted in known for pair in wanted})
+    listed = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(wanted).alias("wanted")) for name, wanted in known])
+
+    def likely(piece: Column) -> Column:
+        return F.size(F.filter(piece["pairs"], lambda b: b.isin(vocabulary))) >= F.greatest(least / 2 * F.size(piece["pairs"]), F.lit(1))
+
+    # Each explode of one element keeps the next step from computing the last one again.
+    cut = docs.select("doc_id", F.explode(F.array(pieces(F.col("text")))).alias("texts"))
+    numbered = F.transform("texts", lambda text, at: F.struct(at.alias("at"), bigrams(text).alias("pairs")))
+    candidates = cut.select("doc_id", "texts", F.explode(F.array(F.filter(numbered, likely))).alias("likely")).where(F.size("likely") > 0)
+    found = F.flatten(F.transform(listed, lambda t: _matches(t, F.col("texts"), F.col("likely"), least)))
+    matched = candidates.select("doc_id", F.explode(F.array(found)).alias("found")).where(F.size("found") > 0)
+    return matched.select("doc_id", F.explode(_closest(F.col("found"))).alias("m")).select("doc_id", "m.license", "m.dice", "m.passage")
