@@ -11,6 +11,8 @@ file system the cluster can reach.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 _SUCCESS = "_SUCCESS"
@@ -21,6 +23,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
+        # Version folders that this object began to write; only these may it remove.
+        self._own: set[str] = set()
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -64,6 +68,7 @@ class TableStore:
         versions = self._versions(name)
         number = (versions[-1][0] + 1) if versions else 1
         path = f"{self.table_path(name)}/v={number:06d}"
+        self._own.add(path)
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -92,21 +97,19 @@ class TableStore:
         if covers is not None:
             covers.select(partition).distinct().write.mode("errorifexists").parquet(self._covered_path(name, number))
         path = f"{self.table_path(name)}/v={number:06d}"
+        self._own.add(path)
         df.write.mode("errorifexists").partitionBy(partition).parquet(path)
         return path
 
     def _covered_path(self, name: str, version: int) -> str:
         return f"{self.table_path(name)}_covered/v={version:06d}"
 
-    def read_rounds(self, name: str, schema: StructType, partition: str = "cycle_id") -> DataFrame:
-        """Each round's rows from the newest complete version that wrote it."""
-        from pyspark.sql import functions as F
-        from pyspark.sql import types as T
-
+    def _rounds(self, name: str, schema: StructType, partition: str) -> tuple[DataFrame, DataFrame] | None:
+        """The rows of all complete versions with their version ``v``, and the rounds that each version stands for."""
         done = [n for n, ok in self._versions(name) if ok]
-        full = T.StructType(list(schema.fields) + [T.StructField("v", T.IntegerType())])
         if not done:
-            return self.spark.createDataFrame([], schema)
+            return None
+        full = T.StructType(list(schema.fields) + [T.StructField("v", T.IntegerType())])
         paths = [f"{self.table_path(name)}/v={n:06d}" for n in done]
         rows = (self.spark.read.schema(full).option("basePath", self.table_path(name))
                 .parquet(*paths))
@@ -115,17 +118,45 @@ class TableStore:
         if covered:
             lists = self.spark.read.schema(written.schema).option("basePath", f"{self.table_path(name)}_covered")
             written = written.unionByName(lists.parquet(*covered))
+        return rows, written
+
+    def read_rounds(self, name: str, schema: StructType, partition: str = "cycle_id") -> DataFrame:
+        """Each round's rows from the newest complete version that wrote it."""
+        found = self._rounds(name, schema, partition)
+        if found is None:
+            return self.spark.createDataFrame([], schema)
+        rows, written = found
         newest = written.groupBy(partition).agg(F.max("v").alias("__newest"))
         return rows.join(newest, partition, "inner").filter(F.col("v") == F.col("__newest")).select(
             *schema.fieldNames()
         )
 
+    def compact_rounds(self, name: str, schema: StructType, partition: str = "cycle_id") -> None:
+        """Write a table of rounds as one version, and remove the versions that it replaces.
+
+        The new version is complete before anything goes, and the oldest goes first, so a stop midway
+        loses no row and brings none back. Versions that another process wrote stay. Nothing else may
+        use the table meanwhile.
+        """
+        replaced = [n for n, _ in self._versions(name) if f"{self.table_path(name)}/v={n:06d}" in self._own]
+        found = self._rounds(name, schema, partition)
+        if len(replaced) < 2 or found is None:
+            return
+        rows = self.read_rounds(name, schema, partition).hint("rebalance", F.col(partition))
+        self.write_rounds(name, rows, partition, covers=found[1])
+        for number in replaced:
+            self._fs.delete(self._Path(f"{self.table_path(name)}/v={number:06d}"), True)
+            self._fs.delete(self._Path(self._covered_path(name, number)), True)
+
+    def stored_bytes(self, name: str) -> int:
+        """The size of all files of a table, of all its versions."""
+        folders = [self._Path(self.table_path(name)), self._Path(f"{self.table_path(name)}_covered")]
+        return sum(self._fs.getContentSummary(f).getLength() for f in folders if self._fs.exists(f))
+
     def read_all_versions(self, name: str, schema: StructType) -> DataFrame:
         """The union of every complete version (for append-only inputs). Versions
         written by ``write_rounds`` keep their round partitioning, so filters and
         semi-joins on the round column prune whole folders."""
-        from pyspark.sql import types as T
-
         done = [n for n, ok in self._versions(name) if ok]
         if not done:
             return self.spark.createDataFrame([], schema)

@@ -140,3 +140,27 @@ def test_withdrawn_round_leaves_no_trace(spark, scratch_dir):
     # The round job over what is left of the landing rows doesn't bring the round back.
     assert rows_of(C.run_rounds(store, store.read(U.LANDING_TABLE, FEED_LANDING), t.watch_list(), lexicon)) == want
     assert rows_of(store.read(C.PROFILES_TABLE, STORED_PROFILES)) == want
+
+
+def test_compacting_frees_storage_and_keeps_the_tables(spark, scratch_dir):
+    # Landing rows made up for this test; round 1 later becomes empty.
+    store, watch = TableStore(spark, scratch_dir), spark.createDataFrame([], "position long, subreddit string")
+    tables = [ST.stream_posts(store), ST.stream_profiles(store)]
+    for table in tables:
+        ST.BucketedTable(store, ST.INITIAL + table.name, table.schema, table.keys).create_if_absent(None)
+        table.create_if_absent(None)
+    handle = ST.RoundStream(store, watch, None)
+    item = '{"id":%d,"by":"%s","title":"rust"}'
+    handle(_landing(spark, [(1, "hn_top", "[5]", 1), (1, "hn_item", item % (5, "ann"), 1), (2, "hn_top", "[6]", 1), (2, "hn_item", item % (6, "bob"), 1)]), 0)
+    handle(_landing(spark, [(1, "hn_top", "[]", 2), (2, "hn_item", "broken", 1)]), 1)
+    held = lambda: [rows_of(t.read()) for t in tables] + [rows_of(store.read_rounds(n, s)) for n, s in ((C.MESSAGES, C.MESSAGES_SCHEMA), (C.QUARANTINE, C.QUARANTINE_SCHEMA))]
+    before = held()
+    report = {r.table_name: r for r in ST.compact_tables(store).collect()}
+    assert held() == before and [report[n].row_count for n in ("posts", "profiles", "messages", "quarantine")] == [1, 1, 1, 1]
+    assert all(r.bytes_after < r.bytes_before for r in report.values())
+    # Late rows of an old round still find their way, and what another process wrote stays.
+    handle(_landing(spark, [(1, "hn_top", "[5]", 3)]), 2)
+    assert [r.id for r in tables[0].read().orderBy("id").collect()] == ["hn_5", "hn_6"]
+    size = store.stored_bytes(C.MESSAGES)
+    ST.compact_tables(TableStore(spark, scratch_dir)).collect()
+    assert store.stored_bytes(C.MESSAGES) == size
