@@ -351,6 +351,11 @@ def audience_clusters(spark, data_dir):
     return A.audience_clusters(_tables(spark, data_dir).stored_profiles())
 
 
+def similar_profiles(spark, data_dir):
+    """The ten profiles with the most similar keywords for every stored profile."""
+    return A.similar_profiles(_tables(spark, data_dir).stored_profiles())
+
+
 def top_ai_users(spark, data_dir):
     return R.top_ai_users(_tables(spark, data_dir).stored_profiles(), 0.2, 15)
 

@@ -73,6 +73,43 @@ def test_few_different_profiles_are_their_own_audiences(spark):
     assert A.audience_clusters(few.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_similar_profiles(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    words = {(p["username"], p["source"]): {B.simple_lower(w) for w in p["top_keywords"] or [] if w is not None} for p in B.table(data_dir, "stored_profiles")}
+    names = sorted({w for found in words.values() for w in found})
+    keys = [key for key, found in words.items() if found]
+    has = np.array([[w in words[key] for w in names] for key in keys], float)
+    shared = has @ has.T
+    similarity = shared / (has.sum(1)[:, None] + has.sum(1) - shared)
+    np.fill_diagonal(similarity, 0)
+    found = {}
+    for r in Q.similar_profiles(spark, data_dir).collect():
+        found.setdefault((r.username, r.source), []).append((r.rank, (r.other_username, r.other_source), r.similarity))
+    place = {key: n for n, key in enumerate(keys)}
+    for key, rows in found.items():
+        ranks, others, values = zip(*sorted(rows))
+        assert ranks == tuple(range(1, len(rows) + 1)) and len(rows) <= 10 and len(set(others)) == len(rows)
+        assert list(values) == sorted(values, reverse=True) and min(values) > 0
+        assert values == pytest.approx([similarity[place[key], place[other]] for other in others])
+    total = sum(value for rows in found.values() for _, _, value in rows)
+    assert total >= 0.95 * np.sort(similarity, axis=1)[:, -10:].sum()
+
+
+def test_profiles_with_the_same_keywords_are_nearest(spark):
+    # Profiles made up for this test: a large group of equal ones, one that shares a word, and some without any.
+    rows = [(f"fan{n:03}", ["Python", "spark"] if n % 2 else ["spark", None, "python", "PYTHON"]) for n in range(300)]
+    rows += [("near", ["spark"]), ("apart", ["chess"]), ("none", []), ("null", None)]
+    few = spark.createDataFrame(rows, "username string, top_keywords array<string>").withColumn("source", F.lit("x"))
+    found = {}
+    for r in A.similar_profiles(few).collect():
+        found.setdefault(r.username, []).append((r.other_username, r.similarity))
+    assert found.keys() == {name for name, _ in rows[:301]}
+    assert all(len(others) == 10 and name not in dict(others) for name, others in found.items())
+    assert {s for name, others in found.items() for _, s in others if name != "near"} == {1.0} and {s for _, s in found["near"]} == {0.5}
+    assert A.similar_profiles(few.limit(0)).collect() == []
+
+
 def test_alerts_are_raised_once(spark, scratch_dir):
     data_dir = os.path.join(data_root(), "odd")
     want = {}
