@@ -8,7 +8,7 @@ Every set lists its rarest shingles, so many that similar sets share one of them
 are first compared with just one of them: this joins nearly all copies of one text, however many there
 are. What is left are sets that share a shingle but no class yet. They meet in tiles: a tile holds one
 shingle's sets of about one size, since sets of other sizes cannot be similar, and large tiles are cut
-into pairs of smaller ones. In a tile, hashed bitmaps are compared: every differing bit stands for a
+into pairs of smaller ones. Of shingles that the same sets share only one has tiles. In a tile, hashed bitmaps are compared: every differing bit stands for a
 shingle that only one set has, which bounds the overlap from above. Pairs that may still
 be similar are decided by their sorted shingles.
 
@@ -109,7 +109,7 @@ def _sets(docs: DataFrame) -> DataFrame:
                 names, bounds, same = _ordered(batch.column("text")[a:b], ranks)
                 size = np.diff(bounds)
                 row = np.repeat(np.arange(b - a), size)
-                width = 1 << np.maximum(8, np.ceil(np.log2(np.maximum(1, size))).astype(np.int64) + 1)
+                width = 1 << np.maximum(8, np.ceil(np.log2(np.maximum(1, size))).astype(np.int64) + 3)
                 ends = np.cumsum(width)
                 bits = np.zeros(ends[-1], bool)
                 bits[(ends - width)[row] + (names & (width - 1).astype(np.uint64)[row]).astype(np.int64)] = True
@@ -149,6 +149,12 @@ def _shared(sets: DataFrame) -> DataFrame:
     return found.where("hub <> last").drop("last").distinct()
 
 
+def _one_of_each(shared: DataFrame) -> DataFrame:
+    """``shared`` with one shingle for each group of sets: a passage's shingles are mostly shared by the same sets."""
+    groups = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("same").alias("one"), F.bit_xor(F.xxhash64("same")).alias("other"))
+    return shared.join(groups.groupBy("n", "one", "other").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+
+
 def _joined(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     """``pairs`` (``a``, ``b``) with these columns of both sets."""
     for side in ("b", "a"):
@@ -241,20 +247,25 @@ def _untried_pairs(same, component, size, guest, part, bits: list[np.ndarray], a
     if (component == component[0]).all() or guest.all():
         return
     bitmaps = _bitmaps(bits)
-    step = 1 + (1 << 20) // bitmaps.size
+    # Most pairs are ruled out by a quarter of the width, with its parts laid over each other.
+    folded = np.bitwise_or.reduce(bitmaps.reshape(len(same), 4, -1), axis=1)
+    step = 1 + (1 << 20) // folded.size
     for start in range(0, len(same), step):
         x = np.arange(start, min(start + step, len(same)))[:, None]
         total = size[x] + size
-        differ = np.bitwise_count(bitmaps[x] ^ bitmaps).sum(2, dtype=np.int64)
+        differ = np.bitwise_count(folded[x] ^ folded).sum(2, dtype=np.int64)
         near = (np.minimum((total - differ) // 2, np.minimum(size[x], size)) >= _least_overlap(total)) & (component[x] != component)
         near &= (same[x] < same) & ~(guest[x] & guest)
         if apart:
             near &= part[x] != part
         one, two = np.nonzero(near)
+        total, differ = total[one, two], np.bitwise_count(bitmaps[start + one] ^ bitmaps[two]).sum(1, dtype=np.int64)
+        near = (total - differ) // 2 >= _least_overlap(total)
+        one, two, apart_by = one[near], two[near], differ[near] / total[near]
         if len(one):
             first, second = component[start + one], component[two]
             low, high = np.minimum(first, second), np.maximum(first, second)
-            order = np.lexsort((differ[one, two] / total[one, two], high, low))
+            order = np.lexsort((apart_by, high, low))
             one, two = one[order], two[order]
             edges = np.flatnonzero((np.diff(low[order], prepend=~low[order[0]]) != 0) | (np.diff(high[order], prepend=0) != 0))
             count = np.diff(np.append(edges, len(one)))
@@ -289,7 +300,7 @@ def _candidates(tiles: DataFrame, most: int) -> DataFrame:
 
 def _classes(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``node, component`` for every set that is linked with another."""
-    shared = stored(_shared(sets), "shared")
+    shared = stored(_one_of_each(stored(_shared(sets), "shared")), "shared")
     one_set = stored(sets.where("same is not null").select("same", "size", "bits").dropDuplicates(["same"]), "signatures")
     pairs = shared.where("hub <> same").select(F.col("hub").alias("a"), F.col("same").alias("b")).distinct()
     classes, most, more = components(_similar(stored(_may_be_similar(pairs, one_set), "pairs"), docs, sets)), FIRST_PAIRS, True
