@@ -33,7 +33,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalmill.llm.batches import mix, prepare_workers, range_hashes, runs_of, slices, stored, text_bytes
+from signalmill.llm.batches import drop_tables, mix, noted_tables, prepare_workers, range_hashes, runs_of, slices, stored, text_bytes
 from signalmill.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -109,7 +109,7 @@ def _sets(docs: DataFrame) -> DataFrame:
                 names, bounds, same = _ordered(batch.column("text")[a:b], ranks)
                 size = np.diff(bounds)
                 row = np.repeat(np.arange(b - a), size)
-                width = 1 << np.maximum(8, np.ceil(np.log2(np.maximum(1, size))).astype(np.int64) + 3)
+                width = 1 << np.maximum(8, np.ceil(np.log2(np.maximum(1, size))).astype(np.int64) + 2)
                 ends = np.cumsum(width)
                 bits = np.zeros(ends[-1], bool)
                 bits[(ends - width)[row] + (names & (width - 1).astype(np.uint64)[row]).astype(np.int64)] = True
@@ -300,7 +300,10 @@ def _candidates(tiles: DataFrame, most: int) -> DataFrame:
 
 def _classes(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``node, component`` for every set that is linked with another."""
-    shared = stored(_one_of_each(stored(_shared(sets), "shared")), "shared")
+    with noted_tables() as made:
+        found = stored(_shared(sets), "shared")
+    shared = stored(_one_of_each(found), "shared")
+    drop_tables(docs.sparkSession, made)
     one_set = stored(sets.where("same is not null").select("same", "size", "bits").dropDuplicates(["same"]), "signatures")
     pairs = shared.where("hub <> same").select(F.col("hub").alias("a"), F.col("same").alias("b")).distinct()
     classes, most, more = components(_similar(stored(_may_be_similar(pairs, one_set), "pairs"), docs, sets)), FIRST_PAIRS, True
