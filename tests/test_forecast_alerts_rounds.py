@@ -108,6 +108,8 @@ def test_profiles_with_the_same_keywords_are_nearest(spark):
     assert all(len(others) == 10 and name not in dict(others) for name, others in found.items())
     assert {s for name, others in found.items() for _, s in others if name != "near"} == {1.0} and {s for _, s in found["near"]} == {0.5}
     assert A.similar_profiles(few.limit(0)).collect() == []
+    plan = A.similar_profiles(few)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
 def test_alerts_are_raised_once(spark, scratch_dir):
