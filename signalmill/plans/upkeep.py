@@ -75,23 +75,28 @@ def withdraw_round(store: TableStore, lexicon, cycle_id: int) -> DataFrame:
     Only posts and authors that the round held are merged anew, from the tables as they were created and
     the other rounds. The round's rows move from the store's landing table to the withdrawn rows; its
     messages stay. The round's own posts go last, so a run that fails before can be repeated.
+
+    The round's ids and authors are written first: Spark then knows how few they are, and finds their rows
+    in the large tables without a shuffle of these.
     """
     ours = F.col("cycle_id") == cycle_id
     rounds = store.read_rounds(C.ROUND_POSTS, C.ROUND_POSTS_SCHEMA)
     gone, others = rounds.where(ours), rounds.where(~ours)
 
-    ids = gone.select("id").distinct()
+    store.write("withdrawn_ids", gone.select("id").distinct())
+    ids = store.read("withdrawn_ids", STORED_POSTS[:1])
     before, now = store.read_first(C.POSTS_TABLE, STORED_POSTS), store.read(C.POSTS_TABLE, STORED_POSTS)
     merged = M.upsert_posts(before.join(ids, "id", "left_semi"), others.join(ids, "id", "left_semi"))
     store.write(C.POSTS_TABLE, now.join(ids, "id", "left_anti").select(*STORED_POSTS.fieldNames()).unionByName(merged))
 
     keys = ["username", "source"]
-    authors = attributable_posts(gone).select(F.col("author").alias("username"), "source").distinct()
+    store.write("withdrawn_authors", attributable_posts(gone).select(F.col("author").alias("username"), "source").distinct())
+    authors = store.read("withdrawn_authors", STORED_PROFILES[:2])
     theirs = others.join(authors.withColumnRenamed("username", "author"), ["author", "source"], "left_semi")
     # A message's send time is its round's as-of time.
-    as_of = store.read_rounds(C.MESSAGES, C.MESSAGES_SCHEMA).groupBy("cycle_id").agg(F.max("timestamp").alias("updated_at"))
+    sent = store.read_rounds(C.MESSAGES, C.MESSAGES_SCHEMA).select("cycle_id", F.col("timestamp").alias("fetched_at"))
     before, now = store.read_first(PROFILES_TABLE, STORED_PROFILES), store.read(PROFILES_TABLE, STORED_PROFILES)
-    merged = M.upsert_profiles(before.join(authors, keys, "left_semi"), C.score_round_profiles(theirs, as_of, lexicon))
+    merged = M.upsert_profiles(before.join(authors, keys, "left_semi"), C.score_round_profiles(theirs, L.round_as_of(sent), lexicon))
     store.write(PROFILES_TABLE, now.join(authors, keys, "left_anti").select(*PROFILE_COLUMNS).unionByName(merged))
 
     landing = store.read(LANDING_TABLE, FEED_LANDING)

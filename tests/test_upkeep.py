@@ -98,3 +98,15 @@ def test_a_round_that_becomes_empty_loses_its_posts(spark, scratch_dir):
     C.write_round_outputs(store, first.where("cycle_id = 1").unionAll(_landing(spark, [(1, "hn_top", "[]", 2)])), watch)
     assert [r.cycle_id for r in store.read_rounds(C.ROUND_POSTS, C.ROUND_POSTS_SCHEMA).collect()] == [2]
     assert [r.cycle_id for r in store.read_rounds(C.MESSAGES, C.MESSAGES_SCHEMA).collect()] == [2]
+
+
+def test_withdrawing_a_round_looks_only_for_its_own_posts(spark, scratch_dir):
+    # Posts made up for this test.
+    store, watch = TableStore(spark, scratch_dir), spark.createDataFrame([], "position long, subreddit string")
+    item = '{"id":%d,"by":"%s","title":"rust"}'
+    landing = _landing(spark, [(1, "hn_top", "[5]", 1), (1, "hn_item", item % (5, "ann"), 1), (2, "hn_top", "[6]", 1), (2, "hn_item", item % (6, "bob"), 1)])
+    C.run_rounds(store, landing, watch, None)
+    store.create_if_absent(U.LANDING_TABLE, FEED_LANDING, landing)
+    assert [r.username for r in U.withdraw_round(store, None, 2).collect()] == ["ann"]
+    assert rows_of(store.read("withdrawn_ids", STORED_POSTS[:1])) == [("hn_6",)]
+    assert rows_of(store.read("withdrawn_authors", STORED_PROFILES[:2])) == [("bob", "hackernews")]
