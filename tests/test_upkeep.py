@@ -100,6 +100,15 @@ def test_a_round_that_becomes_empty_loses_its_posts(spark, scratch_dir):
     assert [r.cycle_id for r in store.read_rounds(C.MESSAGES, C.MESSAGES_SCHEMA).collect()] == [2]
 
 
+def test_a_round_keeps_its_rejects_in_one_file(spark, scratch_dir):
+    # Broken payloads made up for this test.
+    store, watch = TableStore(spark, scratch_dir), spark.createDataFrame([], "position long, subreddit string")
+    C.write_round_outputs(store, _landing(spark, [(1, "hn_item", f"broken {n}", 1) for n in range(50)]), watch)
+    folder = os.path.join(store.latest_path(C.QUARANTINE), "cycle_id=1")
+    assert len([name for name in os.listdir(folder) if name.endswith(".parquet")]) == 1
+    assert store.read_rounds(C.QUARANTINE, C.QUARANTINE_SCHEMA).count() == 50
+
+
 def test_withdrawing_a_round_looks_only_for_its_own_posts(spark, scratch_dir):
     # Posts made up for this test.
     store, watch = TableStore(spark, scratch_dir), spark.createDataFrame([], "position long, subreddit string")
